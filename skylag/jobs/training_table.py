@@ -1,10 +1,13 @@
 """Building the training table, and keeping it in step with the stored flights."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skylag import schemas
 from skylag.days import Day, days_around
 from skylag.operators.features import training_table
 from skylag.operators.linking import STANDARD_BAND, Band
+from skylag.runtime import materialize
 from skylag.sources.warehouse import ARRIVALS, DEPARTURES, TRAINING, Warehouse
 
 TRAINING_VIEW = "delay_training"
@@ -16,6 +19,12 @@ def publish_view(warehouse: Warehouse, view: str = TRAINING_VIEW) -> DataFrame:
     return warehouse.spark.table(view)
 
 
+def numbered_rows(warehouse: Warehouse) -> DataFrame:
+    """The published table with the `row_id` that splitting needs, checkpointed to keep it fixed."""
+    numbered = publish_view(warehouse).withColumn("row_id", F.monotonically_increasing_id())
+    return materialize(numbered.select(*schemas.TRAINING_ROWS.names))
+
+
 def build(
     departures: DataFrame,
     arrivals: DataFrame,

@@ -21,11 +21,12 @@ def run_totals(predictions: DataFrame) -> DataFrame:
 def carrier_ranking(predictions: DataFrame) -> DataFrame:
     """Each run's carriers, and a row for all of them, placed by their rows predicted late."""
     late, cargo = F.col("prediction") == 1, F.col("cargo") == 1
+    run_and_carrier = ["prediction_date", "iata"]
     # A run has at most one row per two-character code, so this window stays small.
     place = F.rank().over(Window.partitionBy("prediction_date").orderBy(F.desc("total_late")))
     return (
         predictions.where(F.col("iata").isNotNull())
-        .groupingSets([("prediction_date", "iata"), ("prediction_date",)], "prediction_date", "iata")
+        .groupingSets([run_and_carrier, ["prediction_date"]], *run_and_carrier)
         .agg(
             F.count_if(late & ~cargo).alias("pax_late"),
             F.count_if(late & cargo).alias("cargo_late"),

@@ -58,11 +58,13 @@ def approx_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def profile(name: str) -> Column:
         distinct = F.hll_sketch_estimate(F.hll_sketch_agg(_fingerprint(name), _REGISTER_BITS))
         quartiles = F.percentile_approx(name, list(QUARTILES.values()), RANK_ACCURACY)
+        if kinds[name] == "string":
+            quartiles = F.lit(None)
         return F.struct(
             F.lit(name).alias("feature"),
             F.count(name).alias("n"),
             distinct.alias("distinct_values"),
-            (F.lit(None) if kinds[name] == "string" else quartiles).cast("array<double>").alias("q"),
+            quartiles.cast("array<double>").alias("q"),
         )
 
     quartiles = (F.col("q")[position].alias(name) for position, name in enumerate(QUARTILES))

@@ -1,4 +1,4 @@
-"""Declared schemas of every table that is read or stored. Nothing is inferred from data."""
+"""Declared schemas of every table that is read or stored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T

@@ -43,8 +43,12 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 
 def write_extract(flights: DataFrame, path: str) -> None:
     """Write flights to a new folder as CSV with header."""
-    typed = schemas.conform(flights, schemas.EXTRACT)
-    typed.write.options(header=True, timestampNTZFormat=TIME_FORMAT).csv(path)
+    # Spark would write large doubles with an exponent, which the format does not allow.
+    digits = F.col("delayed_minutes").cast("decimal(38, 6)").cast("string")
+    plain = schemas.conform(flights, schemas.EXTRACT).withColumn(
+        "delayed_minutes", F.regexp_replace(digits, r"\.?0+$", "")
+    )
+    plain.write.options(header=True, timestampNTZFormat=TIME_FORMAT).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:

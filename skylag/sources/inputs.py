@@ -1,6 +1,7 @@
 """The input tables, read against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skylag import schemas
 
@@ -16,6 +17,16 @@ INPUT_SCHEMAS = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read one Parquet file, or all files in a folder and its subfolders."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
+    """Read the table `<data_dir>/<name>.parquet`, which may be one file or a folder."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_checked_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_input`, but fail at once on a missing column instead of reading it as null."""
+    return schemas.conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), INPUT_SCHEMAS[name])

@@ -32,11 +32,3 @@ class Reports:
         """Log a few figures and store them as JSON."""
         self.folder.write_json(f"{name}.json", figures)
         log.info("%s: %s %s", self.job, name, figures)
-
-    def table(self, name: str) -> DataFrame:
-        """A table that this run reported."""
-        return self.spark.read.parquet(self.folder.path_of(name))
-
-    def figures(self, name: str) -> dict[str, Any]:
-        """Figures that this run reported."""
-        return self.folder.read_json(f"{name}.json")

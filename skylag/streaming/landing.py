@@ -44,7 +44,8 @@ def replay(rows: DataFrame, time_column: str, batches: int = REPLAY_BATCHES) ->
     spark = rows.sparkSession
     files = batches * max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
     folder = Folder(spark, new_workspace(spark, "replay"))
-    rows.repartitionByRange(files, time_column, F.xxhash64(*rows.columns)).write.parquet(folder.path)
+    tie_break = F.xxhash64(*rows.columns)
+    rows.repartitionByRange(files, time_column, tie_break).write.parquet(folder.path)
     return Landing(folder.path, math.ceil(len(folder.names()) / batches))
 
 
