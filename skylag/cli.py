@@ -35,6 +35,8 @@ _OPTIONS = {
     "extract": {"required": True, "help": "location of the CSV extract"},
     "replies": {"help": "Parquet table of replies (default: those landed by fetch)"},
     "training-rows": {"help": "Parquet table of training rows (default: the training table)"},
+    "tuned-in": {"help": "report folder of a run whose best settings to reuse (default: search)"},
+    "since": {"type": date.fromisoformat, "help": "first date to update (default: all)"},
     "bundle": {"help": "name of a saved bundle (default: the newest)"},
     "days": {"nargs": "+", "type": date.fromisoformat, "help": "dates to update (default: all)"},
     "window": {"choices": _WINDOWS, "default": "daily", "help": "which boards to fetch"},
@@ -126,7 +128,7 @@ def _refresh_training(spark: SparkSession, args: Namespace) -> None:
     training_table.refresh(read_airlines(spark, args.airlines), Warehouse(spark, args.warehouse))
 
 
-@_command("train", "warehouse", "run-date", "training-rows")
+@_command("train", "warehouse", "run-date", "training-rows", "tuned-in")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Tune and train the classifier, save it, and print the bundle's name."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -134,7 +136,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
         rows = spark.read.parquet(args.training_rows)
     else:
         rows = training_table.numbered_rows(warehouse)
-    print(train.train(rows, args.run_date, warehouse).bundle_name)
+    tuned = train.load_best_settings(spark, args.tuned_in) if args.tuned_in else None
+    print(train.train(rows, args.run_date, warehouse, tuned=tuned).bundle_name)
 
 
 @_command("retrain", "warehouse", "cutoff")
@@ -152,13 +155,13 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
     predict.predict(_replies(warehouse, args), args.airlines, args.run_time, bundle, warehouse)
 
 
-@_command("monitor", "warehouse", "window-days", "baseline", "allowance")
+@_command("monitor", "warehouse", "since", "window-days", "baseline", "allowance")
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Update the model quality table and show its latest days."""
     warehouse = Warehouse(spark, args.warehouse)
     predictions, departures = (warehouse.table(spec).read() for spec in (PREDICTIONS, DEPARTURES))
     rule = QualityRule(args.window_days, args.baseline, args.allowance)
-    quality = monitor.track_quality(predictions, departures, warehouse, rule)
+    quality = monitor.track_quality(predictions, departures, warehouse, rule, args.since)
     quality.orderBy("flight_date", ascending=False).show()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.operators import boards, coverage, revisions
-from skylag.operators.joins import lookup
+from skylag.operators.joins import lookup, never_broadcast
 from skylag.operators.movements import one_direction, stack_movements
 from skylag.runtime import materialize
 from skylag.sources.day_table import distinct_days
@@ -41,7 +41,7 @@ def append_new_boards(replies: DataFrame, days: Collection[date], warehouse: War
     for table in map(warehouse.table, (ARRIVALS, DEPARTURES)):
         if earlier := table.batches(tags):
             loaded = table.read_batches(earlier).select(*boards.BOARD_KEY).distinct()
-            pending = pending.join(loaded, list(boards.BOARD_KEY), "anti")
+            pending = pending.join(never_broadcast(loaded), list(boards.BOARD_KEY), "anti")
     for table, rows in warehouse.by_direction(boards.board_movements(pending, SOURCE_BOARD.names)):
         table.append(rows, tags)
 

@@ -1,11 +1,12 @@
 """Watching the deployed model, and replacing it when it wears out."""
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag import schemas
+from skylag.functions.times import local_time
 from skylag.jobs.train import retrain
 from skylag.operators.drift import weekly_drift
 from skylag.operators.monitoring import DEFAULT_RULE, QualityRule, daily_alarms, rolling_quality
@@ -33,10 +34,19 @@ def track_quality(
     departures: DataFrame,
     warehouse: Warehouse,
     rule: QualityRule = DEFAULT_RULE,
+    since: date | None = None,
 ) -> DataFrame:
-    """Replace the days of the quality table for which there are outcomes, and return the table."""
+    """Replace the days of the quality table for which there are outcomes, and return the table.
+
+    With `since`, earlier days stay as they are, and only the flights still needed are read.
+    """
+    cases, wanted = final_cases(predictions, departures), F.lit(True)
+    if since:
+        first_needed = datetime.combine(since - timedelta(rule.window_days - 1), time.min)
+        cases = cases.where(F.col("scheduled_departure") >= local_time(first_needed))
+        wanted = F.col("flight_date") >= since
     table = warehouse.table(MODEL_QUALITY)
-    table.replace(rolling_quality(final_cases(predictions, departures), rule))
+    table.replace(rolling_quality(cases, rule).where(wanted))
     return table.read()
 
 

@@ -13,6 +13,7 @@ from skylag.days import days_around
 from skylag.functions.flights import hub_airport
 from skylag.functions.times import local_time
 from skylag.operators import boards
+from skylag.operators.joins import never_broadcast
 
 # A feed offers the 91 days before today and the 14 after it.
 FEED_PAST_DAYS = 91
@@ -123,7 +124,7 @@ def missing_boards(
     history = fetch_history(replies.where(window.covers(run_date)))
     return (
         wanted_boards(feeds, run_date, window)
-        .join(history, list(boards.BOARD_KEY), "left")
+        .join(never_broadcast(history), list(boards.BOARD_KEY), "left")
         .fillna({"attempts": 0, "usable": False})
         .where(~F.col("usable"))
         .select(

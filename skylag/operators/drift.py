@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.functions.times import week_start
+from skylag.operators.joins import never_broadcast
 from skylag.operators.profiling import stack_columns
 from skylag.operators.quantiles import ranked_values
 from skylag.runtime import materialize
@@ -50,10 +51,11 @@ def weekly_drift(
         .groupBy("feature", "value")
         .agg(F.sum("n").alias("n"))
     )
+    base_shares = never_broadcast(_shares(base_at_all_values, ["feature"], "base"))
     gaps = (F.abs(F.col(f"week_{at}") - F.col(f"base_{at}")) for at in ("below", "up_to"))
     distances = (
         _shares(weeks, by, "week")
-        .join(_shares(base_at_all_values, ["feature"], "base"), ["feature", "value"])
+        .join(base_shares, ["feature", "value"])
         .groupBy(*by)
         .agg(F.max(F.greatest(*gaps)).alias("distance"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.functions import flights, times
-from skylag.operators.joins import lookup
+from skylag.operators.joins import broadcast_if_small, lookup
 from skylag.operators.linking import STANDARD_BAND, Band, link_inbound
 from skylag.operators.movements import split_directions
 
@@ -57,7 +57,7 @@ def with_fleet_size(departures: DataFrame, airlines: DataFrame) -> DataFrame:
         F.count("*").over(Window.partitionBy("iata")).alias("listings"),
     )
     coded = departures.withColumn("iata", flights.carrier_code(F.col("flight_num")))
-    return lookup(coded, fleets, ["iata"]).fillna({"listings": 0})
+    return coded.join(broadcast_if_small(fleets), "iata", "left").fillna({"listings": 0})
 
 
 def departure_features(

@@ -10,17 +10,40 @@ from skylag.runtime import materialize
 BROADCAST_ROWS = 100_000
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have the next join with `table`, which grows with the data, done by shuffling both sides.
+
+    Spark would otherwise judge by compressed input bytes. Flight data compresses so well, and
+    boards expand into so many rows, that it could take millions of rows for a small table.
+    """
+    return table.hint("merge")
+
+
+def broadcast_up_to(table: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a table with a known number of `rows` for broadcast, or beyond `max_rows` against it."""
+    return F.broadcast(table) if rows <= max_rows else never_broadcast(table)
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute and count `table`, and then apply `broadcast_up_to`.
+
+    Knowing the size before the join is planned spares the large side its shuffle.
+    """
+    table = materialize(table)
+    return broadcast_up_to(table, table.count(), max_rows)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to `table` on `keys`, such that Spark can split a hot key. Nulls never match.
+    """Join `rows` to a large `table`, such that Spark can split a hot key. Nulls never match.
 
     Adaptive execution splits a skewed partition only when both sides of the join come straight
     from a shuffle. A `table` that was just aggregated on `keys` would skip its shuffle, and a
     hot key's rows would all meet in one task. Joining on a hash of the keys as well restores
-    that shuffle. Spark still broadcasts `table` if it measures it to be small.
+    that shuffle, and gives both sides a cheap first sort key.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     left, right = (side.withColumn("key_hash", key_hash) for side in (rows, table))
-    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+    return left.join(never_broadcast(right), ["key_hash", *keys], how).drop("key_hash")
 
 
 def join_groups(
@@ -32,15 +55,6 @@ def join_groups(
     return rows.withColumn("group_key", group).join(figures, "group_key", how).drop("group_key")
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute `table` and mark it for broadcast only if it has at most `max_rows` rows.
-
-    Knowing the size before the join is planned spares the large side its shuffle.
-    """
-    table = materialize(table)
-    return F.broadcast(table) if table.count() <= max_rows else table
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Each key's first row in `order`. Tasks pick their own first rows before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -84,7 +84,7 @@ def with_inbound(
 ) -> DataFrame:
     """Like `link_inbound`, but with the winning arrival as one struct column, `inbound`."""
     lane = [*within, *LANE]
-    slot = [*lane, "minute"]
+    slot = ["minute", *lane]
     timed = departures.withColumn("minute", minute_number(F.col("scheduled_departure")))
     wanted = timed.where(all_known(*slot)).select(*slot, F.lit(True).alias("wanted"))
     timeline = (

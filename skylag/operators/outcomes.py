@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions import flights
 from skylag.operators.features import ACTUAL, TENTATIVE
-from skylag.operators.joins import first_per_key, latest_per_key, lookup
+from skylag.operators.joins import first_per_key, latest_per_key, lookup, never_broadcast
 
 FLIGHT_KEY = ("flight_num", "scheduled_departure", "origin", "destination", "cargo")
 
@@ -47,7 +47,7 @@ def final_cases(predictions: DataFrame, departures: DataFrame) -> DataFrame:
     order = ("prediction_date", "prediction_prob", "prediction")
     firm = made_in_time(predictions).where(F.col("prediction_type") == ACTUAL)
     last = latest_per_key(firm.select(*FLIGHT_KEY, *order), FLIGHT_KEY, order)
-    return last.join(flight_outcomes(departures), list(FLIGHT_KEY))
+    return last.join(never_broadcast(flight_outcomes(departures)), list(FLIGHT_KEY))
 
 
 def nearest_scenarios(predictions: DataFrame, arrivals: DataFrame) -> DataFrame:

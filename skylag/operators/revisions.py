@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skylag import schemas
 from skylag.functions.flights import all_known, hub_airport
 from skylag.operators.boards import REPLY_ORDER
-from skylag.operators.joins import latest_per_key, lookup
+from skylag.operators.joins import latest_per_key, lookup, never_broadcast
 from skylag.operators.movements import MOVEMENT_KEY
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -59,7 +59,7 @@ def fresh_slices(feeds: DataFrame, current_boards: DataFrame) -> DataFrame:
     """The slices for which every feed of the hub has a board, so that they are known in full."""
     expected = feeds.groupBy("hub").agg(F.count("*").alias("feeds"))
     delivered = current_boards.groupBy(*SLICE).agg(F.count("*").alias("feeds"))
-    return delivered.join(expected, ["hub", "feeds"], "semi").select(*SLICE)
+    return delivered.join(never_broadcast(expected), ["hub", "feeds"], "semi").select(*SLICE)
 
 
 def outside_slices(movements: DataFrame, slices: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylag.operators.joins import join_groups
+from skylag.operators.joins import broadcast_if_small, join_groups
 from skylag.runtime import materialize
 
 
@@ -31,7 +31,8 @@ def running_totals(
     )
     in_range = Window.partitionBy(*by, "range_no")
     if ranged.rdd.getNumPartitions() > 1:
-        ranged = join_groups(ranged, _range_offsets(ranged, by, amounts), [*by, "range_no"])
+        offsets = broadcast_if_small(_range_offsets(ranged, by, amounts))
+        ranged = join_groups(ranged, offsets, [*by, "range_no"])
     else:
         ranged = ranged.withColumns(
             {f"{name}_total": F.sum(name).over(in_range) for name in amounts}

@@ -6,7 +6,8 @@ stop between its delete and its rename loses the day. So every write goes to a n
     <table>/batch=<id>/day=<date>/part-*.parquet
 
 and takes effect only when a small file in `<table>/_commits` lists it. Nothing is ever deleted,
-so running readers are not disturbed. A table has one writer at a time.
+so running readers are not disturbed. A table has one writer at a time. Each commit lists all
+earlier batches, which suits nightly or hourly writes but not one every few seconds.
 """
 
 import uuid

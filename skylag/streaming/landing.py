@@ -59,7 +59,7 @@ def follow(
     """Start calling `handle` with each batch and a tag that is the same when it is replayed.
 
     The query ends once the landed files are done, unless it polls `every` so often, for example
-    "5 minutes". Its checkpoint lies in the warehouse, with the tables whose progress it records.
+    "1 hour". Its checkpoint lies in the warehouse, with the tables whose progress it records.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

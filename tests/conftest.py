@@ -32,6 +32,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # The tests run thousands of tiny jobs, which gain nothing from the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # A zone with daylight saving time shows up any expression that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylag import schemas
-from skylag.jobs import train
+from skylag.jobs import train, training_table
 from skylag.models.boosting import Budget
 from skylag.models.bundles import PIECES, IncompleteBundle
-from skylag.models.search import SearchSize
+from skylag.models.search import SearchSize, best_candidate
 from skylag.plans import features, modelling, streams
 from skylag.plans.features_sql import NIGHTLY_SCENARIOS, TRAINING_TABLE
 from skylag.plans.preparation_sql import CLEAN_ROWS, SPLIT_SIZES
@@ -71,6 +71,19 @@ def test_training_job_learns_reports_and_saves(spark, medium_dir, warehouse, spl
     assert set(tuples(trained.scored, *columns)) <= set(tuples(loaded.predict(rows), *columns))
 
 
+def test_the_published_table_trains_with_settings_saved_earlier(spark, small_dir, warehouse):
+    inputs = (read_input(spark, small_dir, t) for t in ("departures", "arrivals", "airlines"))
+    training_table.build(*inputs, warehouse)
+    rows, reports = training_table.numbered_rows(warehouse), warehouse.reports("tune")
+    candidates = train.tune(train.prepare_splits(rows, reports), reports, SearchSize(2, 2, 1))
+    tuned = train.load_best_settings(spark, reports.folder.path)
+    assert tuned == best_candidate(candidates).settings
+
+    train.train(rows, DAY, warehouse, budget=Budget(2), tuned=tuned)
+    assert train.bundle_store(warehouse).names() == ["20240108-001"]
+    assert not list(Path(warehouse.root).glob("reports/train/*/search"))
+
+
 def test_training_refuses_a_table_with_other_columns(spark, small_dir, warehouse):
     rows = read_input(spark, small_dir, "training_rows").drop("iata")
     with pytest.raises(schemas.SchemaMismatch, match="iata .* missing; cargo should be int"):
