@@ -1,7 +1,6 @@
 """The command line: one subcommand per scheduled job, and one that runs a named query."""
 
 import argparse
-import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -175,12 +174,21 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {query.__doc__}" for name, query in named_queries().items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skylag")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
-        summary = inspect.getdoc(run)
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_query_list() if run is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])

@@ -74,5 +74,7 @@ def fetch_replies(
 
     ship_package(requests.sparkSession)
     board = schemas.BOARD.names
-    fetched = requests.repartition(connections, *board).mapInArrow(fetch, _FETCHED)
+    # Oldest first: those boards expire soonest, and later loads can skip row groups by date.
+    queues = requests.repartition(connections, *board)
+    fetched = queues.sortWithinPartitions("request_date", "arrival").mapInArrow(fetch, _FETCHED)
     return fetched.select(F.xxhash64(*board, "fetched_at").alias("reply_id"), "*")
