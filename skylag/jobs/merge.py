@@ -31,10 +31,10 @@ def merge_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Only the days that the replies mention are rewritten, and they change all at once.
     """
-    good = boards.good_replies(boards.distinct_replies(replies))
+    good = boards.good_replies(replies)
     sightings = materialize(boards.board_movements(good, keep=boards.REPLY_ORDER))
     reports = warehouse.reports("merge_replies")
-    reports.write_table("quarantine", revisions.unidentifiable(sightings))
+    reports.write_table("quarantine", revisions.unidentifiable(sightings).distinct())
 
     table = warehouse.table(CURRENT_FLIGHTS)
     days = distinct_days(revisions.identifiable(sightings), "scheduled_time")

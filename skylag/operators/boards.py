@@ -131,25 +131,31 @@ def board_movements(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def reply_verdicts(replies: DataFrame) -> DataFrame:
-    """Judge every reply, and count its entries that lack something a movement needs."""
-    decoded = decode_replies(distinct_replies(replies)).withColumn("failure", _failure())
+    """Judge every reply, and count its entries that lack something a movement needs.
+
+    The copies of a reply are counted along and divided out, so that no body has to be shuffled.
+    """
+    decoded = decode_replies(replies).withColumn("failure", _failure())
     listed = F.col("entry_no").isNotNull()
-    faults = {
+    starts_a_copy = F.greatest("block_no", "entry_no", F.lit(1)) == 1
+    counted = {
+        "entries": F.lit(True),
         "no_schedule": F.col("scheduled_time").isNull(),
         "no_flight": F.col("flight_num").isNull(),
         "no_airport": ~all_known("origin", "destination"),
         "unreadable_status": F.col("entry.status").rlike("[0-9]") & F.col("actual_time").isNull(),
     }
-    counted = (
+
+    def per_copy(condition: Column) -> Column:
+        return F.call_function("div", F.count_if(listed & condition), F.count_if(starts_a_copy))
+
+    verdict = F.coalesce("failure", F.when(F.col("entries") == 0, "empty").otherwise("ok"))
+    return (
         _interpret(board_entries(decoded, keep_empty=True))
         .groupBy("reply_id", "failure")
-        .agg(
-            F.count_if(listed).alias("entries"),
-            *(F.count_if(listed & fault).alias(name) for name, fault in faults.items()),
-        )
+        .agg(*(per_copy(condition).alias(name) for name, condition in counted.items()))
+        .select("reply_id", verdict.alias("verdict"), *counted)
     )
-    verdict = F.coalesce("failure", F.when(F.col("entries") == 0, "empty").otherwise("ok"))
-    return counted.select("reply_id", verdict.alias("verdict"), "entries", *faults)
 
 
 def status_forms(decoded: DataFrame) -> DataFrame:

@@ -29,8 +29,10 @@ def running_totals(
     ranged = materialize(
         rows.repartitionByRange(*by, key).withColumn("range_no", F.spark_partition_id())
     )
-    in_range = Window.partitionBy(*by, "range_no")
-    if ranged.rdd.getNumPartitions() > 1:
+    several = ranged.rdd.getNumPartitions() > 1
+    # A window by the group alone leaves the rows partitioned as a later aggregation needs them.
+    in_range = Window.partitionBy(*by, "range_no") if several or not by else Window.partitionBy(*by)
+    if several:
         offsets = broadcast_if_small(_range_offsets(ranged, by, amounts))
         ranged = join_groups(ranged, offsets, [*by, "range_no"])
     else:

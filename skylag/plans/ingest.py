@@ -6,12 +6,17 @@ from skylag import schemas
 from skylag.jobs import collect, ingest, merge
 from skylag.operators import boards, coverage
 from skylag.plans.common import BACKFILL_DATE, NIGHTS, RUN_DATE, history
-from skylag.runtime import new_workspace
+from skylag.runtime import new_workspace, spread
 from skylag.sources import bodies
 from skylag.sources.inputs import read_input
 from skylag.sources.warehouse import Warehouse
 
 
+def _replies_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies compress so well that a few input splits can hold work for many cores."""
+    return spread(read_input(spark, data_dir, "board_replies"))
+
+
 def plan_board_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed request that the backfill, the daily load and the scoring run must make."""
     return coverage.request_plan(read_input(spark, data_dir, "feeds"), RUN_DATE)
@@ -26,13 +31,12 @@ def flatten_landed_boards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_board_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict and fault counts for every reply; those that cannot be loaded are quarantined."""
-    replies = read_input(spark, data_dir, "board_replies")
-    return collect.validate_replies(replies, Warehouse.scratch(spark))
+    return collect.validate_replies(_replies_to_parse(spark, data_dir), Warehouse.scratch(spark))
 
 
 def find_missing_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boards to fetch again before they leave the feeds' 91-day window."""
-    feeds, replies = (read_input(spark, data_dir, name) for name in ("feeds", "board_replies"))
+    feeds, replies = read_input(spark, data_dir, "feeds"), _replies_to_parse(spark, data_dir)
     return coverage.missing_boards(feeds, replies, RUN_DATE)
 
 
@@ -52,7 +56,7 @@ def ingest_flight_boards(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the flight tables from the 91 past days that the feeds still offer."""
     warehouse = Warehouse.scratch(spark)
-    ingest.backfill(read_input(spark, data_dir, "board_replies"), BACKFILL_DATE, warehouse)
+    ingest.backfill(_replies_to_parse(spark, data_dir), BACKFILL_DATE, warehouse)
     return warehouse.movements().select("request_date", *schemas.MOVEMENTS.names)
 
 
@@ -70,7 +74,7 @@ def replace_refetched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after fresh boards have replaced the days that they cover in full."""
     warehouse = Warehouse.scratch(spark)
     ingest.import_history(history(spark, data_dir), warehouse)
-    feeds, replies = (read_input(spark, data_dir, name) for name in ("feeds", "board_replies"))
+    feeds, replies = read_input(spark, data_dir, "feeds"), _replies_to_parse(spark, data_dir)
     ingest.replace_fresh_slices(feeds, replies, warehouse)
     return warehouse.movements().select(*schemas.MOVEMENTS.names)
 
@@ -79,4 +83,4 @@ def upsert_revised_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight once, at its most recently reported time, with what the merge did to it."""
     warehouse = Warehouse.scratch(spark)
     merge.start_current_flights(history(spark, data_dir), warehouse)
-    return merge.merge_replies(read_input(spark, data_dir, "board_replies"), warehouse)
+    return merge.merge_replies(_replies_to_parse(spark, data_dir), warehouse)
