@@ -15,8 +15,9 @@ TRAINING_VIEW = "delay_training"
 
 def publish_view(warehouse: Warehouse, view: str = TRAINING_VIEW) -> DataFrame:
     """Give the stored table's current content a name in the session, and return it."""
-    warehouse.table(TRAINING).read().createOrReplaceTempView(view)
-    return warehouse.spark.table(view)
+    rows = warehouse.table(TRAINING).read()
+    rows.createOrReplaceTempView(view)
+    return rows
 
 
 def numbered_rows(warehouse: Warehouse) -> DataFrame:

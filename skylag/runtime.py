@@ -4,6 +4,7 @@ import atexit
 import io
 import shutil
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -20,6 +21,9 @@ from skylag.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ARCHIVE = "skylag.zip"
 
+# Streams and concurrent jobs share one context, which must be set up only once.
+_SETTING_UP = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,13 +49,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it gets a temporary folder of its own.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = _temporary_folder()
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _SETTING_UP:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = _temporary_folder()
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -81,15 +86,19 @@ def spread(rows: DataFrame) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also on executors that do not have it."""
     context = spark.sparkContext
-    if any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
-        return
+    with _SETTING_UP:
+        if not any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
+            folder = Folder(spark, new_workspace(spark, "package"))
+            folder.write_bytes(_ARCHIVE, _zipped_package())
+            context.addPyFile(folder.path_of(_ARCHIVE))
+
+
+def _zipped_package() -> bytes:
     package, packed = Path(__file__).parent, io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, new_workspace(spark, "package"))
-    folder.write_bytes(_ARCHIVE, packed.getvalue())
-    context.addPyFile(folder.path_of(_ARCHIVE))
+    return packed.getvalue()
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from skylag import schemas
 from skylag.runtime import local_frame
@@ -25,7 +26,10 @@ def frame(spark, schema, rows, **defaults):
 
 def tuples(rows, *columns):
     """The rows of a DataFrame as tuples, in an order that does not depend on Spark."""
-    table = (rows.select(*columns) if columns else rows).toArrow()
+    return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
+
+
+def _sorted_rows(table):
     return sorted((tuple(row.values()) for row in table.to_pylist()), key=_sort_key)
 
 
@@ -96,10 +100,10 @@ def sql(data_dir, query):
 
 
 def assert_same_table(rows, expected):
-    """Compare a DataFrame with an Arrow table, ignoring row order and rounding noise."""
-    assert rows.columns == expected.column_names
-    found = tuples(rows)
-    wanted = sorted((tuple(row.values()) for row in expected.to_pylist()), key=_sort_key)
+    """Compare a result with an Arrow table, ignoring row order and rounding noise."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    assert table.column_names == expected.column_names
+    found, wanted = _sorted_rows(table), _sorted_rows(expected)
     assert len(found) == len(wanted)
     for one, other in zip(found, wanted, strict=True):
         if one != other:
