@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylag.runtime import materialize
+from skylag.runtime import materialize, shuffle_partitions
 
 BROADCAST_ROWS = 100_000
+# A key with no more rows than this never counts as heavy, however small the table is.
+LIGHT_KEY_ROWS = 200
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
@@ -33,17 +35,42 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return broadcast_up_to(table, table.count(), max_rows)
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with no column of `tables`."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def heavy_keys(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The values of `key_hash` whose rows would fill over half of an even shuffle partition.
+
+    Rows are counted, because copies compress so well that adaptive execution, which judges by
+    bytes, does not see them. Fewer than two keys per partition can be that heavy.
+    """
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(key_hash.alias("key")).count()
+    overall = counts.agg(F.lit(None).alias("key"), F.sum("count").alias("count"))
+    ranked = overall.union(counts).orderBy(F.desc("count"), F.asc_nulls_first("key"))
+    (_, total), *largest = ranked.limit(1 + min(most, BROADCAST_ROWS)).collect()
+    return [key for key, count in largest if count > max(LIGHT_KEY_ROWS, total / most)]
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a large `table`, such that Spark can split a hot key. Nulls never match.
+    """Join `rows` to a large `table` that has at most one row per key. Nulls never match.
 
-    Adaptive execution splits a skewed partition only when both sides of the join come straight
-    from a shuffle. A `table` that was just aggregated on `keys` would skip its shuffle, and a
-    hot key's rows would all meet in one task. Joining on a hash of the keys as well restores
-    that shuffle, and gives both sides a cheap first sort key.
+    The table rows of the few `heavy_keys` are broadcast, so those keys' rows stay in the tasks
+    that hold them. All other keys are joined by a shuffle. `rows` is read more than once, so
+    materialize it first if it is costly to compute.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    left, right = (side.withColumn("key_hash", key_hash) for side in (rows, table))
-    return left.join(never_broadcast(right), ["key_hash", *keys], how).drop("key_hash")
+    heavy = heavy_keys(rows, key_hash)
+    if not heavy:
+        return rows.join(never_broadcast(table), list(keys), how)
+    is_heavy = key_hash.isin(heavy)
+    hot = rows.where(is_heavy).join(F.broadcast(table.where(is_heavy)), list(keys), how)
+    return rows.where(~is_heavy).join(never_broadcast(table), list(keys), how).union(hot)
 
 
 def join_groups(

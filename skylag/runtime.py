@@ -77,6 +77,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a part of a scanned or materialized table before heavy row-level work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
