@@ -1,5 +1,6 @@
-"""The bounded sample of labelled texts from which a classifier learns."""
+"""What the two classifiers share: a bounded sample of labelled texts, and the logistic link."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +9,11 @@ from skylag.operators.joins import broadcast_up_to, never_broadcast
 from skylag.runtime import materialize
 
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return np.exp(-np.logaddexp(0, -margins))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int, id_col: str, text_col: str
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Learning a toxicity lexicon from labelled documents.
 
-Spark counts folded words and their stems by class, and proposes those that are far more common in
-toxic texts. A sparse logistic regression with non-negative weights then weighs the proposals. It
-drops the words that merely stand in the same texts as the real ones.
+Spark counts folded words and their stems by class. Those that are beyond doubt far more common in
+toxic texts become terms, weighted by the logarithm of how much more. A logistic curve through the
+examples' densities then sets the common scale of the weights, and the bias.
 """
 
 from collections import Counter
@@ -13,38 +13,34 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.llm.batches import text_slices
-from skylag.llm.examples import labelled_sample
+from skylag.llm.examples import labelled_sample, sigmoid
 from skylag.llm.folding import folded_words
-from skylag.llm.quality import sigmoid
-from skylag.llm.toxicity import EXCEPTIONS, Lexicon, Matcher, length_norm
+from skylag.llm.toxicity import EXCEPTIONS, Lexicon, weight_density
 from skylag.runtime import ship_package
 
 _WORD_USES = pa.schema({"word": pa.string(), "after": pa.string(), "clean": pa.int64()})
-_MATCHES = pa.schema({"label": pa.bool_(), "norm": pa.float64(), "terms": pa.map_(pa.int32(), pa.int32())})
+_NEWTON_STEPS = 100
 
 
 @dataclass(frozen=True)
 class LexiconSettings:
-    """Which terms are proposed, and how strongly their weights are held down.
+    """Which words become terms. At most `max_rows` labelled documents are used.
 
-    At most `max_rows` labelled documents are used. A word, or a stem of at least `shortest_stem`
-    letters, is proposed if toxic texts use it in `min_uses` different places, and `min_lift` times
-    as often as clean ones do. The `max_terms` strongest proposals are weighed.
+    A word, or its stem of one of `stem_lengths`, must be `min_lift` times as common in toxic as in
+    clean texts, with a log-likelihood ratio of `min_evidence` against chance. The `max_terms` with
+    the most evidence are kept. Missing a toxic text costs `miss_cost` times a false alarm.
     """
 
     max_rows: int = 30_000
-    max_terms: int = 2_000
-    shortest_stem: int = 4
-    longest_stem: int = 12
-    min_uses: int = 3
-    min_lift: float = 12.0
-    l1: float = 0.02
-    l2: float = 1e-4
-    rounds: int = 300
+    max_terms: int = 20_000
+    stem_lengths: range = range(4, 13)
+    min_lift: float = 10.0
+    min_evidence: float = 8.0
+    miss_cost: float = 3.0
 
 
 def fit_lexicon(
@@ -58,106 +54,98 @@ def fit_lexicon(
 ) -> Lexicon:
     """Learn from the texts of a `labelled_sample`. Terms are given in their folded spelling.
 
-    Without text of both classes the lexicon is empty, and finds nothing toxic.
+    Without text of both classes, or without a telling word, the lexicon finds nothing toxic.
     """
     ship_package(docs.sparkSession)
     sample = labelled_sample(docs, labels, label_col, settings.max_rows, id_col, text_col)
     sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
-    if not (sizes.get(True) and sizes.get(False)):
-        return Lexicon({}, exceptions=exceptions)
-    terms = _propose_terms(sample, sizes[True] / sizes[False], settings)
-    weights, bias = _weigh(_matches(sample, terms, exceptions), len(terms), settings)
-    kept = {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight}
-    return Lexicon(kept, bias, exceptions)
+    has_both = sizes.get(True) and sizes.get(False)
+    weights = _telling_terms(sample, sizes[True] / sum(sizes.values()), settings) if has_both else {}
+    unscaled = Lexicon(weights, exceptions=exceptions)
+    if not weights:
+        return unscaled
+    density = F.round(weight_density(docs.sparkSession, unscaled, "text"), 3)
+    counts = sorted(sample.select(density.alias("x"), "label").groupBy("x", "label").count().collect())
+    bias, scale = _logistic_curve(*np.array(counts).T, settings.miss_cost)
+    return Lexicon({term: scale * weight for term, weight in weights.items()}, bias, exceptions)
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of clean texts, each word's count. Of toxic ones, each word with those it stands `after`."""
     for batch in batches:
-        for texts in text_slices(batch["text"].filter(pc.invert(batch["label"])), 16 << 20):
+        for texts in text_slices(batch["text"].filter(pc.invert(batch["label"]))):
             counts = Counter()
-            for text in texts.to_pylist():
-                counts.update(folded_words(text))
+            for words in map(folded_words, texts.to_pylist()):
+                counts.update(words)
             columns = [list(counts), [None] * len(counts), list(counts.values())]
             yield pa.record_batch(columns, schema=_WORD_USES)
-        for texts in text_slices(batch["text"].filter(batch["label"]), 1 << 20):
-            uses = {use for text in texts.to_pylist() for use in pairwise(["", *folded_words(text)])}
+        for texts in text_slices(batch["text"].filter(batch["label"])):
+            uses = set()
+            for words in map(folded_words, texts.to_pylist()):
+                uses.update(pairwise(["", *words]))
             columns = [[word for _, word in uses], [after for after, _ in uses], [0] * len(uses)]
             yield pa.record_batch(columns, schema=_WORD_USES)
 
 
-def _propose_terms(sample: DataFrame, toxic_odds: float, settings: LexiconSettings) -> list[str]:
-    # Toxic uses count once per preceding word, so copies of one text lend its words no support.
+def _term_counts(sample: DataFrame, stem_lengths: range) -> DataFrame:
+    """Each word and stem as a `term`, with its uses in `toxic` and in `clean` texts.
+
+    Toxic uses count once per preceding word, so that copies of one text lend its words no support.
+    """
     words = (
         sample.mapInArrow(_word_uses, "word string, after string, clean long")
         .groupBy("word")
         .agg(F.count_distinct("after").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    word, toxic, clean, cut = map(F.col, ("word", "toxic", "clean", "cut"))
-    cuts = F.array(F.lit(None), *map(F.lit, range(settings.shortest_stem, settings.longest_stem + 1)))
+    word, cut = F.col("word"), F.col("cut")
     term = F.when(cut.isNull(), word).otherwise(F.concat(F.left(word, cut), F.lit("*")))
-    ending = F.when(toxic > 0, F.substring(word, cut + 1, 1))
+    next_letter = F.when(F.col("toxic") > 0, F.ascii(F.substring(word, cut + 1, 1)))
     terms = (
-        words.withColumn("cut", F.explode(cuts))
+        words.withColumn("cut", F.explode(F.lit([None, *stem_lengths])))
         .where(cut.isNull() | (cut <= F.char_length(word)))
         .groupBy(term.alias("term"))
         .agg(
-            F.sum(toxic).alias("toxic"),
-            F.sum(clean).alias("clean"),
-            (F.min(F.ascii(ending)) != F.max(F.ascii(ending))).alias("branches"),
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            (F.min(next_letter) == F.max(next_letter)).alias("unbranched"),
         )
     )
-    lift = toxic / (clean + 0.5) / toxic_odds
-    # A stem after which the toxic words do not branch says no more than a longer one.
-    proposed = terms.where(
-        F.coalesce("branches", F.lit(True)) & (toxic >= settings.min_uses) & (lift >= settings.min_lift)
+    # A stem that all its toxic words continue alike says no more than a longer one.
+    return terms.where(~F.col("unbranched").eqNullSafe(True))
+
+
+def _telling_terms(
+    sample: DataFrame, toxic_share: float, settings: LexiconSettings
+) -> dict[str, float]:
+    """The terms with the logarithm of their lift. `toxic_share` is that of all the text."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+
+    def surprise(uses: Column, share: float) -> Column:
+        return F.when(uses > 0, uses * F.log(uses / (toxic + clean) / share)).otherwise(0)
+
+    lift = toxic / toxic_share / ((clean + 0.5) / (1 - toxic_share))
+    evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
+    telling = _term_counts(sample, settings.stem_lengths).where(
+        (lift >= settings.min_lift) & (evidence >= settings.min_evidence)
     )
-    strongest = proposed.orderBy(F.desc(toxic * F.log(lift)), "term").limit(settings.max_terms)
-    return [row.term for row in strongest.collect()]
-
-
-def _matches(sample: DataFrame, terms: list[str], exceptions: Sequence[str]) -> pa.Table:
-    """Per example, in id order: its label, its `length_norm` and how often it has each term."""
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(terms, exceptions)
-        for batch in batches:
-            norms, counts = [], []
-            for text in batch["text"]:
-                words = folded_words(text.as_py())
-                norms.append(length_norm(len(words)))
-                counts.append(list(Counter(matcher.find(words)).items()))
-            found = pa.record_batch([batch["label"], norms, counts], schema=_MATCHES)
-            yield found.append_column("id", batch["id"])
-
-    schema = "label boolean, norm double, terms map<int, int>, id long"
-    numbered = sample.withColumn("id", F.xxhash64("id"))
-    return numbered.mapInArrow(match, schema).toArrow().sort_by("id")
-
-
-def _weigh(matches: pa.Table, terms: int, settings: LexiconSettings) -> tuple[np.ndarray, float]:
-    """The weights and the bias, by Newton steps on one coordinate at a time."""
-    found = matches["terms"].combine_chunks()
-    labels = matches["label"].to_numpy().astype(float)
-    owners = np.repeat(np.arange(len(labels)), np.diff(found.offsets.to_numpy()))
-    values = found.items.to_numpy() / matches["norm"].to_numpy()[owners]
-    numbers = found.keys.to_numpy()
-    places = np.split(np.argsort(numbers, kind="stable"), np.bincount(numbers, minlength=terms).cumsum())
-    weights, bias, margins = np.zeros(terms), 0.0, np.zeros(len(labels))
-    active = range(terms)
-    for number in range(settings.rounds):
-        chances = sigmoid(bias + margins)
-        bias -= np.clip((chances - labels).sum() / (chances @ (1 - chances) + 1e-9), -1, 1)
-        for term in active:
-            rows, column = owners[places[term]], values[places[term]]
-            if not len(rows):
-                continue
-            chances = sigmoid(bias + margins[rows])
-            slope = (chances - labels[rows]) @ column + settings.l1 + settings.l2 * weights[term]
-            curvature = (chances * (1 - chances)) @ column**2 + settings.l2
-            longest = 1 / column.mean()
-            step = max(np.clip(-slope / curvature, -longest, longest), -weights[term])
-            weights[term] += step
-            margins[rows] += step * column
-        active = np.flatnonzero(weights) if number % 10 else range(terms)
-    return weights, float(bias)
+    strongest = telling.orderBy(evidence.desc(), "term").limit(settings.max_terms)
+    return dict(strongest.select("term", F.log(lift)).collect())
+
+
+def _logistic_curve(
+    densities: np.ndarray, labels: np.ndarray, counts: np.ndarray, miss_cost: float
+) -> list[float]:
+    """The intercept and slope of the labels' log-odds.
+
+    As in Platt (1999), the labels are softened a little, so that both stay finite when the
+    density alone tells the classes apart.
+    """
+    toxic, clean = counts @ labels, counts @ (1 - labels)
+    targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
+    costs = counts * np.where(labels, miss_cost, 1)
+    design, fitted = np.stack([np.ones(len(densities)), densities]), np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        chances = sigmoid(fitted @ design)
+        curvature = design * (costs * chances * (1 - chances)) @ design.T + 1e-6 * np.eye(2)
+        fitted -= np.linalg.solve(curvature, design @ (costs * (chances - targets))) / 2
+    return fitted.tolist()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skylag.llm.batches import binary_runs, flat_bytes, map_texts, text_slices
-from skylag.llm.examples import labelled_sample
+from skylag.llm.examples import labelled_sample, sigmoid
 from skylag.runtime import ship_package
 
 _SPACE, _WORD, _SYMBOL = range(3)
@@ -109,7 +109,8 @@ def score_quality(
 ) -> DataFrame:
     """Add `score_col`, from 0 to 1: how likely each whole text is to be of good quality.
 
-    Only the text counts, so equal texts tie. Null and wordless texts get the intercept's score.
+    Only the text counts, so equal texts tie, and null or repeated ids do not matter. Null and
+    wordless texts get the intercept's score. An empty table gives no rows.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -117,11 +118,6 @@ def score_quality(
     return docs.withColumn(score_col, score)
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return np.exp(-np.logaddexp(0, -margins))
-
-
 def ngram_features(texts: pa.Array, settings: QualitySettings) -> Features:
     """Per text: the intercept, and the square root of each hashed n-gram's share of the text.
 

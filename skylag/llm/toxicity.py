@@ -4,19 +4,18 @@ Scoring reads each text once, whatever the size of the lexicon, and needs no shu
 be written by hand, or learned with `lexicon_learning`.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from math import sqrt
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylag.llm.batches import map_texts
 from skylag.llm.folding import folded_words
-from skylag.llm.quality import sigmoid
 from skylag.runtime import ship_package
 
 # Harmless phrases that hold a word which can be an insult elsewhere.
@@ -39,62 +38,60 @@ EXCEPTIONS = (
 PRIOR_WORDS = 25
 MAX_TERMS = 1_000_000
 
-_EXCEPTION = -1
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Terms with their `weights`, and the phrases within which they do not count.
+
+    Both match whole words after folding; a final `*` allows any ending. A text's log-odds of being
+    toxic are `bias` plus its `density`. With the default bias, one term of weight 40 makes a text
+    of 75 words as likely toxic as not.
+    """
 
-class Matcher:
-    """Finds terms as whole words or phrases. One that ends in `*` matches any ending."""
+    weights: Mapping[str, float]
+    bias: float = -4.0
+    exceptions: Sequence[str] = EXCEPTIONS
 
-    def __init__(self, terms: Iterable[str], exceptions: Iterable[str]) -> None:
-        self._automaton = ahocorasick.Automaton()
-        for number, phrase in [*enumerate(terms), *((_EXCEPTION, text) for text in exceptions)]:
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for phrase, weight in [*self.weights.items(), *dict.fromkeys(self.exceptions).items()]:
             if core := " ".join(folded_words(phrase)):
                 key = f" {core}" if phrase.endswith("*") else f" {core} "
-                self._automaton.add_word(key, (number, len(key) - 2, len(core)))
-        self._automaton.make_automaton()
+                automaton.add_word(key, (weight, len(key) - 2, len(core)))
+        automaton.make_automaton()
+        return automaton
+
+    def density(self, text: str) -> float:
+        """The weight of a text's matches, over the root of its number of words.
 
-    def find(self, words: Sequence[str]) -> list[int]:
-        """The number of the term of each match that does not lie within exception phrases."""
+        The root keeps a long text from burying its abuse. Of the terms that start at one word,
+        only the heaviest counts.
+        """
         if not len(self._automaton):
-            return []
-        matches, excused = [], set()
-        for end, (number, back, length) in self._automaton.iter(f" {' '.join(words)} "):
+            return 0.0
+        words, matches, excused = folded_words(text), [], set()
+        for end, (weight, back, length) in self._automaton.iter(f" {' '.join(words)} "):
             span = range(end - back, end - back + length)
-            if number == _EXCEPTION:
+            if weight is None:
                 excused.update(span)
             else:
-                matches.append((number, span))
-        return [number for number, span in matches if not excused.issuperset(span)]
-
-
-def length_norm(words: int) -> float:
-    """What the matched weight is divided by. A root, so that a long text cannot bury its abuse."""
-    return sqrt(words + PRIOR_WORDS)
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """A text's log-odds are `bias` plus the `weights` of its matches over its `length_norm`.
+                matches.append((span, weight))
+        counted = sorted((at.start, weight) for at, weight in matches if not excused.issuperset(at))
+        return sum(dict(counted).values()) / sqrt(len(words) + PRIOR_WORDS)
 
-    With the default bias, one term of weight 40 makes a text of 75 words as likely toxic as not.
-    """
 
-    weights: Mapping[str, float]
-    bias: float = -4.0
-    exceptions: Sequence[str] = EXCEPTIONS
+def weight_density(spark: SparkSession, lexicon: Lexicon, text_col: str) -> Column:
+    """The `Lexicon.density` of each whole text."""
+    if len(lexicon.weights) + len(lexicon.exceptions) > MAX_TERMS:
+        raise ValueError(f"a lexicon is broadcast, so it may have at most {MAX_TERMS} entries")
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(lexicon)
 
-    @cached_property
-    def _matcher(self) -> Matcher:
-        return Matcher(self.weights, self.exceptions)
+    def densities(texts: pa.Array) -> pa.Array:
+        return pa.array(map(shared.value.density, texts.to_pylist()), pa.float64())
 
-    def scores(self, texts: Iterable[str]) -> np.ndarray:
-        """The probability that each text is toxic."""
-        weights = list(self.weights.values())
-        densities = [
-            sum(weights[term] for term in self._matcher.find(words)) / length_norm(len(words))
-            for words in map(folded_words, texts)
-        ]
-        return sigmoid(self.bias + np.array(densities))
+    return map_texts(text_col, densities, "double")
 
 
 def score_toxicity(
@@ -102,14 +99,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `score_col`, from 0 to 1: how likely each whole text is to be toxic.
 
-    Only the text counts, so equal texts tie. Null and empty texts score like any without a match.
+    Only the text counts, so equal texts tie, and null or repeated ids do not matter. Null and empty
+    texts score like any without a match. An empty table gives no rows.
     """
-    if len(lexicon.weights) + len(lexicon.exceptions) > MAX_TERMS:
-        raise ValueError(f"a lexicon is broadcast, so it may have at most {MAX_TERMS} entries")
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-
-    def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(texts.to_pylist()))
-
-    return docs.withColumn(score_col, map_texts(text_col, scores, "double"))
+    log_odds = lexicon.bias + weight_density(docs.sparkSession, lexicon, text_col)
+    return docs.withColumn(score_col, 1 / (1 + F.exp(-log_odds)))
