@@ -1,6 +1,6 @@
 """Removing lines that many documents share, with DataFrame functions only.
 
-Only hashes and positions of lines are shuffled to find them; a text moves at most once.
+Only hashes and positions of lines are shuffled to find them; a text moves only once.
 """
 
 import string
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.llm.rows import ROW, nest, unnest
-from skylag.operators.joins import broadcast_up_to, never_broadcast
+from skylag.operators.joins import never_broadcast
 from skylag.runtime import materialize, shuffle_partitions
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -43,14 +43,11 @@ def drop_common_lines(
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
 
     hashed = materialize(_hashed_lines(rows.select("doc", F.posexplode(lines)), min_length))
-    doomed = hashed.join(never_broadcast(_keepers(hashed, min_documents)), ["key", "lane"])
-    positions = materialize(
-        doomed.where(~F.col("doc.id").eqNullSafe(F.col("keeper"))).select("doc", "pos")
-    )
-    per_doc = positions.groupBy("doc").agg(F.collect_set("pos").alias("dropped"))
+    common = hashed.join(never_broadcast(_keepers(hashed, min_documents)), ["key", "lane"])
+    doomed = common.where(~F.col("doc.id").eqNullSafe(F.col("keeper")))
+    per_doc = doomed.groupBy("doc").agg(F.collect_set("pos").alias("dropped"))
 
-    marked = rows.join(broadcast_up_to(per_doc, positions.count()), "doc", "left")
-    marked = marked.withColumn("lines", lines)
+    marked = rows.join(never_broadcast(per_doc), "doc", "left").withColumn("lines", lines)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rebuilt = F.array_join(F.transform(kept, lambda pos: F.col("lines")[pos]), "\n")
     new_text = F.when(F.col("dropped").isNull(), text).otherwise(rebuilt)
