@@ -2,6 +2,7 @@
 
 import atexit
 import io
+import os
 import shutil
 import tempfile
 import threading
@@ -29,6 +30,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
+    # These spare each Python task the stalls of TCP. On a cluster, their paths may be too long.
+    local_sockets = os.name == "posix" and _is_local(master or "")
     builder = SparkSession.builder.appName("skylag").config(
         map={
             "spark.ui.enabled": "false",
@@ -36,6 +39,7 @@ def build_session(
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.python.unix.domain.socket.enabled": local_sockets,
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
@@ -43,6 +47,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
+def another_session(spark: SparkSession) -> SparkSession:
+    """A session with the same SQL settings as `spark`, but with none of its views."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -52,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _SETTING_UP:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = _temporary_folder()
         if not context.getCheckpointDir():
@@ -101,7 +118,7 @@ def ship_package(spark: SparkSession) -> None:
 def _zipped_package() -> bytes:
     package, packed = Path(__file__).parent, io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
+        for source in sorted(set(package.rglob("*.py")) - set(package.rglob("*_sql.py"))):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     return packed.getvalue()
 
