@@ -14,7 +14,7 @@ from skylag.operators.coverage import horizon_movements
 from skylag.operators.features import scenario_rows
 from skylag.runtime import materialize
 from skylag.sources.airlines import read_airlines
-from skylag.sources.day_table import Batch
+from skylag.sources.commits import Batch
 from skylag.sources.warehouse import PREDICTIONS, Warehouse
 
 
@@ -41,14 +41,21 @@ def score_runs(
 
 
 def append_run(scored: DataFrame, run: str, warehouse: Warehouse) -> Batch:
-    """Append one run unless it is stored already. The outcome is reported; a failure is raised."""
+    """Append one run. The outcome is reported, and a failure is also raised.
+
+    A retry with the same rows is reported as `already_stored`. One with other rows fails.
+    """
     reports = warehouse.reports("append_run")
+    table, tag = warehouse.table(PREDICTIONS), f"run:{run}"
     try:
-        batch = warehouse.table(PREDICTIONS).append_once(scored, f"run:{run}")
+        is_retry = bool(table.log.tagged([tag]))
+        batch = table.append_once(scored, tag)
     except Exception as error:
         reports.write_figures("append", run=run, succeeded=False, error=str(error))
         raise
-    reports.write_figures("append", run=run, succeeded=True, batch=batch.folder)
+    reports.write_figures(
+        "append", run=run, succeeded=True, already_stored=is_retry, batch=batch.folder
+    )
     return batch
 
 

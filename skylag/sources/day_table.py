@@ -5,34 +5,35 @@ stop between its delete and its rename loses the day. So every write goes to a n
 
     <table>/batch=<id>/day=<date>/part-*.parquet
 
-and takes effect only when a small file in `<table>/_commits` lists it. Nothing is ever deleted,
-so running readers are not disturbed. A table has one writer at a time. Each commit lists all
-earlier batches, which suits nightly or hourly writes but not one every few seconds.
+and takes effect only when the table's `CommitLog` records it. Nothing is ever deleted, so running
+readers are not disturbed. A table has one writer at a time.
 """
 
+import math
 import uuid
 from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skylag import schemas
 from skylag.days import Day
-from skylag.runtime import default_settings, local_frame
-from skylag.schemas import conform
+from skylag.functions.rows import content_of
+from skylag.operators.joins import join_groups
+from skylag.runtime import default_settings, local_frame, materialize, shuffle_partitions
+from skylag.sources.commits import Batch, CommitLog, day_of, partition_of
 from skylag.sources.files import Folder
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A day with no more rows than this is written as one file.
+MIN_FILE_ROWS = 20_000
 
+_LANES = schemas.record(day=schemas.DATE, lanes=schemas.INT)
 
-def _partition_of(day: Day) -> str:
-    return f"day={day or _NULL_PARTITION}"
 
-
-def _day_of(partition: str) -> Day:
-    text = partition.removeprefix("day=")
-    return None if text == _NULL_PARTITION else date.fromisoformat(text)
+class ConflictingWrite(RuntimeError):
+    """A write was repeated under the same tag, but with other rows."""
 
 
 def distinct_days(rows: DataFrame, column: str) -> set[Day]:
@@ -40,26 +41,32 @@ def distinct_days(rows: DataFrame, column: str) -> set[Day]:
     return {day for (day,) in rows.select(rows[column].cast("date")).distinct().collect()}
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One committed write: the partitions it holds, those it supersedes, and its tags."""
+def deal_by_day(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each `day` together, but spread a heavy day over tasks by its row count."""
+    rows = materialize(rows)
+    sizes = dict(rows.groupBy("day").count().collect())
+    even_share = sum(sizes.values()) / shuffle_partitions(rows.sparkSession)
+    lane_rows = max(MIN_FILE_ROWS, even_share / 2)
+    if max(sizes.values(), default=0) <= lane_rows:
+        return rows.hint("rebalance", "day")
+    lanes = [(day, math.ceil(size / lane_rows)) for day, size in sizes.items()]
+    sized = join_groups(rows, F.broadcast(local_frame(rows.sparkSession, lanes, _LANES)), ["day"])
+    # Positions tell exact copies apart. In checkpointed rows they are the same on every attempt.
+    lane = F.pmod(F.hash(F.monotonically_increasing_id()), "lanes")
+    return sized.withColumn("lane", lane).hint("rebalance", "day", "lane").select(rows.columns)
 
-    folder: str
-    holds: list[str]
-    supersedes: list[str]
-    tags: list[str]
 
-    @property
-    def days(self) -> set[Day]:
-        """The days that this write changed."""
-        return {_day_of(partition) for partition in self.holds + self.supersedes}
+def _checksum(rows: DataFrame) -> Row:
+    """Two numbers that agree for the same rows in any order, repeats included."""
+    hashes = F.xxhash64(content_of(*rows.columns)).cast("decimal(20, 0)")
+    return rows.agg(F.count("*"), F.sum(hashes)).first()
 
 
 class DayTable:
     """A stored table with a fixed `schema`, partitioned by the date of the expression `day`.
 
     Tags are committed together with the rows. A job tags a write with the input that it came
-    from, and can then tell after a restart what is already done.
+    from, and can then tell from the `log` after a restart what is already done.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column) -> None:
@@ -67,23 +74,21 @@ class DayTable:
         self.schema = schema
         self._day = day.cast("date")
         self._root = Folder(spark, path)
+        self.log = CommitLog(self._root)
 
-    def batches(self, tags: Collection[str] | None = None) -> list[Batch]:
-        """The committed writes, oldest first: all of them, or those with any of `tags`."""
-        commits = self._root.names("_commits")
-        listed = self._root.read_json(f"_commits/{commits[-1]}") if commits else []
-        batches = [Batch(**fields) for fields in listed]
-        return [batch for batch in batches if tags is None or set(batch.tags) & set(tags)]
+    def days(self, among: Iterable[Day] | None = None) -> set[Day]:
+        """The days that hold rows: all of them, or those `among` some."""
+        return set(self._current_folders(among))
 
-    def days(self) -> set[Day]:
-        """The days that hold rows."""
-        return {_day_of(partition) for partition in self._current_folders()}
+    def days_from(self, first: date) -> set[Day]:
+        """The days from `first` on that hold rows."""
+        changed = {day for batch in self.log.from_month_of(first) for day in batch.days}
+        return self.days(day for day in changed if day and day >= first)
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The current rows, of all days or of `days`. Other days' folders are not even listed."""
-        current = self._current_folders()
-        wanted = current if days is None else sorted({_partition_of(day) for day in days})
-        return self._scan([path for partition in wanted for path in current.get(partition, [])])
+        current = self._current_folders(days)
+        return self._scan([path for paths in current.values() for path in paths])
 
     def read_batches(self, batches: Iterable[Batch]) -> DataFrame:
         """The rows that `batches` brought, whether or not they have been replaced since."""
@@ -94,9 +99,16 @@ class DayTable:
         return self._commit(rows, supersedes=(), tags=tags)
 
     def append_once(self, rows: DataFrame, tag: str) -> Batch:
-        """Add `rows` unless a write with `tag` is committed, and return the write that counts."""
-        done = self.batches([tag])
-        return done[-1] if done else self.append(rows, [tag])
+        """Add `rows` unless they were already written under `tag`; return the write that counts.
+
+        Raises `ConflictingWrite` if other rows were.
+        """
+        done = self.log.tagged([tag])[-1:]
+        if not done:
+            return self.append(rows, [tag])
+        if _checksum(schemas.conform(rows, self.schema)) != _checksum(self.read_batches(done)):
+            raise ConflictingWrite(f"{self._root.path} already holds other rows for {tag}")
+        return done[0]
 
     def replace(self, rows: DataFrame, days: Iterable[Day] = (), tags: Iterable[str] = ()) -> Batch:
         """Make `rows` the whole content of their days, and empty any other of `days`."""
@@ -108,22 +120,24 @@ class DayTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders without current rows, for a retention policy to remove when it sees fit."""
-        written = {path for batch in self.batches() for path in self._folders(batch).values()}
-        return sorted(written.difference(*self._current_folders().values()))
+        written = {path for batch in self.log.after(0) for path in self._folders(batch).values()}
+        return sorted(written.difference(*self._current_folders(None).values()))
 
-    def _folders(self, batch: Batch) -> dict[str, str]:
-        return {name: self._root.path_of(f"{batch.folder}/{name}") for name in batch.holds}
+    def _folders(self, batch: Batch) -> dict[Day, str]:
+        return {day_of(name): self._root.path_of(f"{batch.folder}/{name}") for name in batch.holds}
 
-    def _current_folders(self) -> dict[str, list[str]]:
-        current: dict[str, list[str]] = {}
-        for batch in self.batches():
+    def _current_folders(self, days: Iterable[Day] | None) -> dict[Day, list[str]]:
+        wanted = None if days is None else set(days)
+        current: dict[Day, list[str]] = {}
+        for batch in self.log.after(0) if wanted is None else self.log.touching(wanted):
             for partition in batch.supersedes:
-                current.pop(partition, None)
-            for partition, path in self._folders(batch).items():
-                current.setdefault(partition, []).append(path)
+                current.pop(day_of(partition), None)
+            for day, path in self._folders(batch).items():
+                if wanted is None or day in wanted:
+                    current.setdefault(day, []).append(path)
         return current
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], self.schema)
         # List the folders with one task per core rather than one per folder.
@@ -134,9 +148,9 @@ class DayTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"batch={uuid.uuid4().hex}"
-        # Rebalancing splits a heavy day over many tasks. Light days should not all be merged
-        # into one task, because each costs a file however few rows it has.
-        by_day = conform(rows, self.schema).withColumn("day", self._day).hint("rebalance", "day")
+        by_day = deal_by_day(schemas.conform(rows, self.schema).withColumn("day", self._day))
+        # Light days should not all be merged into one task, because each costs a file however
+        # few rows it has.
         merging = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
         with default_settings(rows.sparkSession, merging):
             by_day.write.partitionBy("day").parquet(self._root.path_of(folder))
@@ -149,11 +163,10 @@ class DayTable:
         tags: Iterable[str],
         replace_own_days: bool = False,
     ) -> Batch:
-        earlier = self.batches()
+        number = self.log.count() + 1
         folder = self._write(rows)
         holds = self._root.names(folder)
-        replaced = {*map(_partition_of, supersedes), *(holds if replace_own_days else ())}
-        batch = Batch(folder, holds, sorted(replaced), sorted(tags))
-        listed = [asdict(entry) for entry in (*earlier, batch)]
-        self._root.write_json(f"_commits/{len(listed):010d}.json", listed)
+        replaced = {*map(partition_of, supersedes), *(holds if replace_own_days else ())}
+        batch = Batch(number, folder, holds, sorted(replaced), sorted(tags))
+        self.log.publish(batch)
         return batch

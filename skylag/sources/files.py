@@ -34,6 +34,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def make_folder(self, name: str) -> None:
+        """Make a subfolder, unless it exists."""
+        if not self._system.mkdirs(self._to_path(self.path_of(name))):
+            raise OSError(f"could not make {self.path_of(name)}")
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._system.open(self._to_path(self.path_of(name)))

@@ -26,6 +26,10 @@ from skylag.sources.warehouse import Warehouse
 REPLAY_BATCHES = 3
 
 
+class ForeignCheckpoint(RuntimeError):
+    """A job's tables were filled by a stream other than the one that its checkpoint describes."""
+
+
 @dataclass(frozen=True)
 class Landing:
     """A folder in which files land, and the most files that one batch may take."""
@@ -60,11 +64,27 @@ def follow(
 
     The query ends once the landed files are done, unless it polls `every` so often, for example
     "1 hour". Its checkpoint lies in the warehouse, with the tables whose progress it records.
+
+    A new checkpoint would read all files again and number its batches from 0. So the stream's id
+    is stored with the tables, and any other stream fails with `ForeignCheckpoint` before it writes.
     """
+    root, checkpoint = Folder(warehouse.spark, warehouse.root), f"checkpoints/{job}"
+
+    def handle_own(batch: DataFrame, number: int) -> None:
+        stream_id, owner = root.read_json(f"{checkpoint}/metadata")["id"], f"streams/{job}.json"
+        if not root.has(owner):
+            root.write_json(owner, stream_id)
+        if root.read_json(owner) != stream_id:
+            raise ForeignCheckpoint(
+                f"{job} has filled {root.path} under another checkpoint; restore that one, or "
+                "replay the landed files into a new warehouse"
+            )
+        handle(batch, f"{job}:{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{job}:{number}"))
-        .option("checkpointLocation", warehouse.path_of(f"checkpoints/{job}"))
+        stream.writeStream.foreachBatch(handle_own)
+        .option("checkpointLocation", warehouse.path_of(checkpoint))
         .trigger(**trigger)
         .start()
     )
