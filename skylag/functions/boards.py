@@ -1,5 +1,7 @@
 """Reading the text on a flight board. Whatever is missing or miswritten becomes null."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -14,9 +16,7 @@ STATUS_DATE_PATTERN = r"\A\(([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\)\z"
 # The look-behind keeps matching linear on the long runs of spaces that remarks leave behind.
 _OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
-_ENVELOPE = schemas.record(
-    bodies=ArrayType(schemas.BOARD_BODY), closed=schemas.BOOLEAN, unreadable=schemas.STRING
-)
+_ENVELOPE = schemas.record(bodies=ArrayType(schemas.BOARD_BODY), unreadable=schemas.STRING)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,15 +28,27 @@ def day_blocks(body: Column) -> Column:
     """The day blocks of a reply, or null unless `body` is one valid JSON array of them.
 
     On its own, `from_json` takes a lone object for an array, ignores trailing text and gives up
-    on a null element. Parsing the body inside an envelope settles all three in one pass.
+    on a null element. Parsing the body as the middle one of three in an array settles all that.
+    Its two neighbours carry a seal, its own hash, which no body can contain. So a body that tries
+    to close the array by itself is found out.
     """
-    wrapped = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
 
-    def unwrap(envelope: Column) -> Column:
-        intact = envelope["closed"] & envelope["unreadable"].isNull()
-        return F.when(intact & (F.size(envelope["bodies"]) == 1), F.get(envelope["bodies"], 0))
+    def unwrap(envelope: Column, seal: Column) -> Column:
+        before, own, after = (F.get(envelope["bodies"], position) for position in range(3))
+        sealed = (F.get(before, 0)["date"] == seal) & (F.get(after, 0)["date"] == seal)
+        return F.when(sealed & envelope["unreadable"].isNull(), own)
+
+    def parse(seal: Column) -> Column:
+        parts = ('{"bodies":[[{"date":"', seal, '"}],', body, ',[{"date":"', seal, '"}]]}')
+        envelope = F.from_json(F.concat(*map(F.lit, parts)), _ENVELOPE, _STRICT_JSON)
+        return _with_value(envelope, lambda parsed: unwrap(parsed, seal))
+
+    return _with_value(F.sha2(body, 256), parse)
+
 
-    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)), unwrap)[0]
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def board_flag(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Getting boards from the feeds, and checking what came back."""
 
-import uuid
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from skylag import schemas
 from skylag.operators import boards
 from skylag.operators.coverage import WHOLE_FEED, BoardWindow, board_requests
+from skylag.runtime import local_frame, materialize
+from skylag.sources.commits import partition_of
 from skylag.sources.feeds import BoardSource, fetch_replies
+from skylag.sources.files import Folder
 from skylag.sources.warehouse import Warehouse
 
 LANDING = "landing/board_replies"
@@ -41,20 +44,28 @@ def land_replies(
 ) -> DataFrame:
     """Store the raw reply to every request, report the failed ones, and return what landed.
 
-    By default there is one connection per core of the cluster.
+    Replies are laid out by board date. By default there is one connection per core of the cluster.
     """
-    spark = warehouse.spark
-    connections = connections or spark.sparkContext.defaultParallelism
-    path = warehouse.path_of(f"{LANDING}/fetch-{uuid.uuid4().hex}")
-    fetch_replies(requests, source, pause_seconds, connections).write.parquet(path)
-    landed = spark.read.schema(schemas.BOARD_REPLIES).parquet(path)
+    connections = connections or warehouse.spark.sparkContext.defaultParallelism
+    landed = materialize(fetch_replies(requests, source, pause_seconds, connections))
+    by_day = landed.withColumn("day", F.col("request_date")).hint("rebalance", "day")
+    by_day.write.partitionBy("day").mode("append").parquet(warehouse.path_of(LANDING))
     failed = landed.where(~F.col("status_code").eqNullSafe(boards.HTTP_OK)).drop("body")
     warehouse.reports("fetch_boards").write_table("failed_requests", failed)
     return landed
 
 
+def landed_replies(warehouse: Warehouse, days: Iterable[date] | None = None) -> DataFrame:
+    """The landed replies for all board dates or for `days`. Other dates are not even listed."""
+    spark, landing = warehouse.spark, Folder(warehouse.spark, warehouse.path_of(LANDING))
+    names = landing.names() if days is None else filter(landing.has, map(partition_of, set(days)))
+    if folders := [landing.path_of(name) for name in names]:
+        return spark.read.schema(schemas.BOARD_REPLIES).parquet(*folders)
+    return local_frame(spark, [], schemas.BOARD_REPLIES)
+
+
 def validate_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Quarantine the replies that cannot be loaded, and store and return every reply's verdict."""
-    reports = warehouse.reports("validate_replies")
-    reports.write_table("quarantine", boards.rejected_replies(replies))
-    return reports.write_table("verdicts", boards.reply_verdicts(replies))
+    reports, decoded = warehouse.reports("validate_replies"), boards.decode_once(replies)
+    reports.write_table("quarantine", boards.rejected_replies(decoded))
+    return reports.write_table("verdicts", boards.reply_verdicts(decoded))

@@ -25,8 +25,9 @@ def import_history(movements: DataFrame, warehouse: Warehouse) -> None:
 
 def ingest_replies(replies: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild the flight tables from every good reply, and report the others."""
-    warehouse.reports("ingest_replies").write_table("rejected", boards.rejected_replies(replies))
-    good = boards.good_replies(boards.distinct_replies(replies))
+    decoded = boards.decode_once(boards.distinct_replies(replies))
+    warehouse.reports("ingest_replies").write_table("rejected", boards.rejected_replies(decoded))
+    good = boards.good_replies(decoded)
     import_history(boards.board_movements(good, keep=SOURCE_BOARD.names), warehouse)
 
 
@@ -39,7 +40,7 @@ def append_new_boards(replies: DataFrame, days: Collection[date], warehouse: War
     tags = [f"boards:{day}" for day in days]
     pending = boards.current_boards(replies.where(F.col("request_date").isin(*days)))
     for table in map(warehouse.table, (ARRIVALS, DEPARTURES)):
-        if earlier := table.batches(tags):
+        if earlier := table.log.tagged(tags):
             loaded = table.read_batches(earlier).select(*boards.BOARD_KEY).distinct()
             pending = pending.join(never_broadcast(loaded), list(boards.BOARD_KEY), "anti")
     for table, rows in warehouse.by_direction(boards.board_movements(pending, SOURCE_BOARD.names)):
@@ -53,7 +54,7 @@ def backfill(
     days_per_step: int = BACKFILL_DAYS_PER_STEP,
 ) -> None:
     """Load the past days that the feeds still offer. Finished steps survive a stop."""
-    wanted = replies.where(coverage.BACKFILL.covers(run_date))
+    wanted = boards.decode_once(replies.where(coverage.BACKFILL.covers(run_date)))
     warehouse.reports("backfill").write_table("rejected", boards.rejected_replies(wanted))
     for days in batched(sorted(coverage.BACKFILL.days([run_date])), days_per_step):
         append_new_boards(wanted, days, warehouse)
@@ -67,9 +68,10 @@ def load_day(
     Without `feeds`, boards are expected from every feed that occurs in `replies`.
     """
     known = replies.where(coverage.fetched_by(run_date))
-    append_new_boards(known, coverage.DAILY_LOAD.days([run_date]), warehouse)
+    decoded = boards.decode_once(known.where(coverage.DAILY_LOAD.covers(run_date)))
+    append_new_boards(decoded, coverage.DAILY_LOAD.days([run_date]), warehouse)
     expected = known.select("feed_id").distinct() if feeds is None else feeds
-    missing = coverage.missing_boards(expected, known, run_date, coverage.DAILY_LOAD)
+    missing = coverage.missing_boards(expected, decoded, run_date, coverage.DAILY_LOAD)
     warehouse.reports("load_day").write_table("boards_not_loaded", missing)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag import schemas
+from skylag.days import Day
 from skylag.operators import boards, revisions
 from skylag.runtime import materialize
 from skylag.sources.day_table import distinct_days
@@ -26,10 +27,10 @@ def start_current_flights(history: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table(CURRENT_FLIGHTS).overwrite(_unchanged(revisions.one_row_per_flight(history)))
 
 
-def merge_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge the movements of all good replies, and return the table with this merge's changes.
+def merge_days(replies: DataFrame, warehouse: Warehouse) -> set[Day]:
+    """Merge the movements of all good replies, and return the days that they mention.
 
-    Only the days that the replies mention are rewritten, and they change all at once.
+    Only those days are read and rewritten, and they change all at once.
     """
     good = boards.good_replies(replies)
     sightings = materialize(boards.board_movements(good, keep=boards.REPLY_ORDER))
@@ -40,4 +41,10 @@ def merge_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
     days = distinct_days(revisions.identifiable(sightings), "scheduled_time")
     reported = revisions.one_row_per_flight(sightings)
     table.replace(revisions.merge_flights(table.read(days), reported))
+    return days
+
+
+def merge_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Run `merge_days`, and return the whole table with this merge's changes."""
+    table, days = warehouse.table(CURRENT_FLIGHTS), merge_days(replies, warehouse)
     return table.read(days).unionByName(_unchanged(table.read(table.days() - days)))

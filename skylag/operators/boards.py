@@ -12,26 +12,47 @@ from pyspark.sql import functions as F
 from skylag import schemas
 from skylag.functions import boards as text
 from skylag.functions.flights import all_known
-from skylag.operators.joins import latest_per_key
+from skylag.operators.joins import broadcast_if_small, latest_per_key
+from skylag.runtime import materialize
 
 BOARD_KEY = tuple(schemas.BOARD.names)
 REPLY_ORDER = ("fetched_at", "reply_id")
 HTTP_OK = 200
 
+# Up to this many ids of repeated replies are broadcast, at some 16 bytes each.
+BROADCAST_IDS = 5_000_000
+
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
-    """Drop the copies of replies that landed more than once. They are equal in every column."""
-    return replies.distinct()
+    """Drop the copies of replies that landed more than once. They are equal in every column.
+
+    The repeated ids are found from that column alone, and only their replies are shuffled.
+    """
+    counts = replies.groupBy("reply_id").count()
+    repeated = broadcast_if_small(counts.where(F.col("count") > 1).drop("count"), BROADCAST_IDS)
+    single, copied = (replies.join(repeated, "reply_id", how) for how in ("anti", "semi"))
+    return single.union(copied.distinct()).select(replies.columns)
 
 
 def decode_replies(replies: DataFrame) -> DataFrame:
-    """Add `blocks`, the decoded body, which is null unless the reply is good."""
+    """Add `blocks`, the decoded body, which is null unless the reply is good.
+
+    Replies that have it already, such as those from `decode_once`, are not parsed again.
+    """
+    if "blocks" in replies.columns:
+        return replies
     blocks = F.when(F.col("status_code") == HTTP_OK, text.day_blocks(F.col("body")))
     # A filter on a plain column would be pushed down with a copy of the JSON parser inside it.
     # A generated column is computed exactly once.
     return replies.withColumn("blocks", F.explode(F.array(blocks)))
 
 
+def decode_once(replies: DataFrame) -> DataFrame:
+    """The decoded replies, checkpointed for several uses. Only rejected ones keep their body."""
+    raw = F.when(F.col("blocks").isNull(), F.col("body"))
+    return materialize(decode_replies(replies).withColumn("body", raw))
+
+
 def good_replies(replies: DataFrame) -> DataFrame:
     """The good replies, with decoded `blocks` in place of their status and body."""
     decoded = decode_replies(replies.where(F.col("status_code") == HTTP_OK))
@@ -48,7 +69,7 @@ def current_boards(replies: DataFrame) -> DataFrame:
     return newest_replies(good_replies(replies))
 
 
-def _failure() -> Column:
+def failure() -> Column:
     """Why a decoded reply cannot be loaded; null if it can."""
     return (
         F.when(F.col("status_code").isNull(), "no_response")
@@ -59,8 +80,8 @@ def _failure() -> Column:
 
 def rejected_replies(replies: DataFrame) -> DataFrame:
     """The replies that cannot be loaded, once each, unchanged but for an added `verdict`."""
-    judged = decode_replies(replies).withColumn("verdict", _failure()).drop("blocks")
-    return distinct_replies(judged.where(F.col("verdict").isNotNull()))
+    judged = decode_replies(replies).withColumn("verdict", failure()).drop("blocks")
+    return judged.where(F.col("verdict").isNotNull()).distinct()
 
 
 def board_entries(decoded: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -135,7 +156,7 @@ def reply_verdicts(replies: DataFrame) -> DataFrame:
 
     The copies of a reply are counted along and divided out, so that no body has to be shuffled.
     """
-    decoded = decode_replies(replies).withColumn("failure", _failure())
+    decoded = decode_replies(replies).withColumn("failure", failure())
     listed = F.col("entry_no").isNotNull()
     starts_a_copy = F.greatest("block_no", "entry_no", F.lit(1)) == 1
     counted = {

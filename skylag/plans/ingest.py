@@ -42,14 +42,14 @@ def find_missing_boards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned status texts, which show the time and date forms that the feeds use."""
-    replies = boards.distinct_replies(read_input(spark, data_dir, "board_replies"))
+    replies = boards.distinct_replies(_replies_to_parse(spark, data_dir))
     return boards.status_forms(boards.good_replies(replies))
 
 
 def ingest_flight_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all good replies into typed arrivals and departures tables, and return their rows."""
     warehouse = Warehouse.scratch(spark)
-    ingest.ingest_replies(read_input(spark, data_dir, "board_replies"), warehouse)
+    ingest.ingest_replies(_replies_to_parse(spark, data_dir), warehouse)
     return warehouse.movements().select(*schemas.MOVEMENTS.names)
 
 

@@ -73,6 +73,10 @@ def test_only_whole_json_arrays_are_good(spark):
         f"[{block}]": "ok",
         f" \n[null, {block}] ": "ok",
         "[]": "empty",
+        '[]],"x":[[]': "malformed",
+        '[]],"bodies":[[{"date":""}],[]': "malformed",
+        f'[{block}]],"closed":true}} junk': "malformed",
+        f'[{block}],[{{"date":""}}]]}} junk': "malformed",
         "[null]": "empty",
         '[{"list": []}, {"other": [1, 2]}]': "empty",
         block: "malformed",
