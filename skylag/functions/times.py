@@ -23,6 +23,11 @@ def minute_number(time: Column) -> Column:
     return F.floor(minutes_between(local_time(datetime(1970, 1, 1)), time))
 
 
+def date_of_minute(minute: Column) -> Column:
+    """The date of a `minute_number`."""
+    return F.date_from_unix_date(F.floor(minute / (24 * 60)).cast("int"))
+
+
 def add_minutes(time: Column, minutes: Column) -> Column:
     """`time` moved by a signed number of minutes."""
     return time + F.make_dt_interval(mins=F.lit(1)) * minutes

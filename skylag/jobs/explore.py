@@ -63,7 +63,8 @@ def study_extract(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     reports.write_table("hour_counts", traffic.hour_counts(flights))
 
     staged = delays.staged_delay_counts(flights)
-    reports.write_table("delay_densities", densities(staged, delays.DIRECTION_STAGE))
+    curves = densities(staged, delays.DIRECTION_STAGE, max_groups=delays.MAX_DIRECTION_STAGES)
+    reports.write_table("delay_densities", curves)
 
     fits = explain_delays(flights, reports)
     reports.write_table("effects", additive.effects_table(spark, fits))

@@ -11,12 +11,15 @@ from skylag.runtime import materialize
 TYPICAL_SHARES = (0.05, 0.95)
 
 DIRECTION_STAGE = ("arrival", "stage")
+# `arrival` is true, false or null, and there are two stages.
+MAX_DIRECTIONS, MAX_DIRECTION_STAGES = 3, 6
 
 
 def typical_flights(flights: DataFrame, shares: tuple[float, float] = TYPICAL_SHARES) -> DataFrame:
     """Flights without their direction's extreme delays, as input for the additive models."""
     delay, scheduled = F.col("delayed_minutes"), F.col("scheduled_date")
-    return trim_tails(flights, "delayed_minutes", shares, ["arrival"]).select(
+    typical = trim_tails(flights, "delayed_minutes", shares, ["arrival"], max_groups=MAX_DIRECTIONS)
+    return typical.select(
         scheduled,
         F.col("arrival").cast("int"),
         F.col("cargo").cast("int"),
@@ -35,7 +38,7 @@ def staged_delay_counts(
     The flights are read once. Summaries and densities need nothing but these counts.
     """
     raw = materialize(value_counts(flights, "delayed_minutes", ["arrival"]))
-    trimmed = trim_tails(raw, "value", shares, ["arrival"], counts=raw)
+    trimmed = trim_tails(raw, "value", shares, ["arrival"], raw, MAX_DIRECTIONS)
     return materialize(
         raw.withColumn("stage", F.lit("raw")).unionByName(
             trimmed.withColumn("stage", F.lit("trimmed"))

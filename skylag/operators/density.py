@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag import schemas
-from skylag.operators.joins import broadcast_if_small, join_groups
+from skylag.operators.joins import broadcast_groups, join_groups
 from skylag.operators.profiling import describe_counts
-from skylag.runtime import ship_package
+from skylag.runtime import materialize, ship_package
 
 GRID_POINTS = 512
 GRID_MARGIN_BANDWIDTHS = 3
@@ -89,15 +89,15 @@ def _per_group(
     return rows.groupBy(*keys).applyInPandas(keyed, schema)
 
 
-def bandwidths(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def bandwidths(counts: DataFrame, by: Sequence[str], max_groups: int | None = None) -> DataFrame:
     """Per group of value counts: its `flights`, `min_value`, `max_value` and `bandwidth`.
 
-    A group without spread has no bandwidth and gives no row.
+    A group without spread has no bandwidth and gives no row. Pass `max_groups` if it is known.
     """
     scale = F.least("std", (F.col("q75") - F.col("q25")) / 1.349)
     # A power of two, so that whole minutes lie exactly on the grid.
     cell = F.pow(2.0, F.ceil(F.log2(scale * _TILE_SCALES / _TILE_CELLS)))
-    groups = broadcast_if_small(
+    groups = (
         describe_counts(counts, by)
         .where((F.col("n") > 1) & (scale > 0))
         .withColumns({"flights": F.col("n"), "scale": scale, "cell": cell})
@@ -106,7 +106,7 @@ def bandwidths(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     position = F.rint(F.col("value") / F.col("cell"))
     home = F.floor(position / _TILE_CELLS)
     tiles = (
-        join_groups(counts, groups, by)
+        join_groups(counts, broadcast_groups(groups, max_groups), by)
         .withColumn("tile", F.explode(F.array(home, home - 1)))
         .withColumn("offset", (position - F.col("tile") * float(_TILE_CELLS)).cast("long"))
         .groupBy(*groups.columns, "tile", "offset")
@@ -127,12 +127,13 @@ def densities(
     by: Sequence[str],
     points: int = GRID_POINTS,
     min_bandwidth: float = MIN_BANDWIDTH,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Each group's density at evenly spaced points that reach a little past its range."""
     bandwidth, start, step = F.col("bandwidth"), F.col("start"), F.col("step")
     margin = GRID_MARGIN_BANDWIDTHS * bandwidth
-    grids = broadcast_if_small(
-        bandwidths(counts, by)
+    grids = materialize(
+        bandwidths(counts, by, max_groups)
         .withColumn("bandwidth", F.greatest(bandwidth, F.lit(min_bandwidth)))
         .withColumn("start", F.col("min_value") - margin)
         .withColumn("step", (F.col("max_value") + margin - start) / (points - 1))
@@ -147,7 +148,7 @@ def densities(
     x = start + F.col("point") * step
     weight = F.col("n") * F.exp(-(((x - F.col("value")) / bandwidth) ** 2) / 2)
     reached = (
-        join_groups(counts, grids, by)
+        join_groups(counts, broadcast_groups(grids, max_groups), by)
         .withColumn("point", F.explode(F.sequence(point_near(-reach), point_near(reach))))
         .select(*grids.columns, "point", weight.alias("weight"))
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.functions import flights, times
-from skylag.operators.joins import broadcast_if_small, lookup
-from skylag.operators.linking import STANDARD_BAND, Band, link_inbound
+from skylag.operators.joins import broadcast_if_small, never_broadcast
+from skylag.operators.linking import STANDARD_BAND, Band, inbound_columns, join_slots, slot_inbounds
 from skylag.operators.movements import split_directions
 
 # The inbound delays, in minutes, that are tried while an inbound has not landed.
@@ -68,8 +68,13 @@ def departure_features(
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Departures with their inbound and all features. Each value of `within` stands alone."""
-    linked = _with_departure_date(link_inbound(departures, arrivals, band, within))
-    with_options = lookup(linked, route_options(departures, within), [*within, *ROUTE_DAY])
+    # A route's day has a bounded number of slots, however many departures share them.
+    slots = (
+        slot_inbounds(departures, arrivals, band, within)
+        .withColumn("departure_date", times.date_of_minute(F.col("minute")))
+        .join(never_broadcast(route_options(departures, within)), [*within, *ROUTE_DAY])
+    )
+    with_options = inbound_columns(join_slots(departures, slots.drop("departure_date"), within))
     lands, leaves = F.col("scheduled_arrival"), F.col("scheduled_departure")
     return with_fleet_size(with_options, airlines).withColumns(
         {

@@ -35,12 +35,9 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return broadcast_up_to(table, table.count(), max_rows)
 
 
-def unused_name(stem: str, *tables: DataFrame) -> str:
-    """A name for a working column that clashes with no column of `tables`."""
-    taken = {name.lower() for table in tables for name in table.columns}
-    while stem.lower() in taken:
-        stem += "_"
-    return stem
+def broadcast_groups(groups: DataFrame, max_groups: int | None) -> DataFrame:
+    """Like `broadcast_if_small`, but without counting if the keys allow only `max_groups` rows."""
+    return broadcast_up_to(groups, max_groups) if max_groups else broadcast_if_small(groups)
 
 
 def heavy_keys(rows: DataFrame, key_hash: Column) -> list[int]:
@@ -64,11 +61,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     that hold them. All other keys are joined by a shuffle. `rows` is read more than once, so
     materialize it first if it is costly to compute.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    kinds = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).cast(kinds[key]) for key in keys))
     heavy = heavy_keys(rows, key_hash)
     if not heavy:
         return rows.join(never_broadcast(table), list(keys), how)
-    is_heavy = key_hash.isin(heavy)
+    table, is_heavy = materialize(table), key_hash.isin(heavy)
     hot = rows.where(is_heavy).join(F.broadcast(table.where(is_heavy)), list(keys), how)
     return rows.where(~is_heavy).join(never_broadcast(table), list(keys), how).union(hot)
 

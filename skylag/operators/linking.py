@@ -66,36 +66,49 @@ def link_inbound(
     latest actual time. Times are whole minutes. Flights are only linked if they also agree in
     the `within` columns.
     """
-    return (
-        with_inbound(departures, arrivals, band, within)
-        .withColumns(
-            {
-                "scheduled_arrival": F.col("inbound.scheduled_arrival"),
-                "actual_arrival": F.col("inbound.actual_arrival"),
-                "arrival_flight_num": F.col("inbound.flight_num"),
-            }
-        )
-        .drop("inbound")
-    )
+    slots = slot_inbounds(departures, arrivals, band, within).dropna(subset=["inbound"])
+    return inbound_columns(join_slots(departures, slots, within))
 
 
-def with_inbound(
+def slot_inbounds(
     departures: DataFrame, arrivals: DataFrame, band: Band, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Like `link_inbound`, but with the winning arrival as one struct column, `inbound`."""
+    """One row per *slot*, a lane and `minute` with a departure, and its `inbound` struct or null.
+
+    A slot's airline may be null. Departures without a route or a time have no slot.
+    """
     lane = [*within, *LANE]
-    slot = ["minute", *lane]
-    timed = departures.withColumn("minute", minute_number(F.col("scheduled_departure")))
-    wanted = timed.where(all_known(*slot)).select(*slot, F.lit(True).alias("wanted"))
+    placed = _with_minute(departures).where(all_known("minute", "origin", "destination"))
+    wanted = placed.select("minute", *lane, F.lit(True).alias("wanted"))
     timeline = (
         _eligibility(arrivals, band, lane)
         .unionByName(wanted, allowMissingColumns=True)
-        .groupBy(*slot)
+        .groupBy("minute", *lane)
         .agg(*(F.max(name).alias(name) for name in ("from_here", "up_to_here", "here", "wanted")))
     )
-    return lookup(timed, _winners(timeline, band, lane), slot).select(
-        *departures.columns, "inbound"
-    )
+    return _winners(timeline, band, lane)
+
+
+def join_slots(departures: DataFrame, slots: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add to each departure what a table of slots says about its own. This is their one shuffle."""
+    key = ["minute", *within, *LANE]
+    rows, table = (t.withColumn("slot", F.struct(*key)) for t in (_with_minute(departures), slots))
+    return lookup(rows, table.drop(*key), ["slot"]).drop("slot", "minute")
+
+
+def inbound_columns(linked: DataFrame) -> DataFrame:
+    """Replace the `inbound` struct with the three columns that `link_inbound` adds."""
+    return linked.withColumns(
+        {
+            "scheduled_arrival": F.col("inbound.scheduled_arrival"),
+            "actual_arrival": F.col("inbound.actual_arrival"),
+            "arrival_flight_num": F.col("inbound.flight_num"),
+        }
+    ).drop("inbound")
+
+
+def _with_minute(departures: DataFrame) -> DataFrame:
+    return departures.withColumn("minute", minute_number(F.col("scheduled_departure")))
 
 
 def _cell(minute: Column, band: Band) -> Column:
@@ -153,7 +166,7 @@ def _eligibility(arrivals: DataFrame, band: Band, lane: list[str]) -> DataFrame:
 
 
 def _winners(timeline: DataFrame, band: Band, lane: list[str]) -> DataFrame:
-    """The best eligible arrival at each minute at which the lane has a departure."""
+    """The best eligible arrival, if any, at each minute at which the lane has a departure."""
     cell = Window.partitionBy(*lane, "cell").rowsBetween(Window.unboundedPreceding, 0)
     best = F.greatest(
         F.max("from_here").over(cell.orderBy("minute")),
@@ -164,6 +177,6 @@ def _winners(timeline: DataFrame, band: Band, lane: list[str]) -> DataFrame:
     return (
         timeline.withColumn("cell", _cell(F.col("minute"), band))
         .withColumn("inbound", best)
-        .where(F.col("wanted") & (age <= band.longest))
-        .select(*lane, "minute", "inbound")
+        .where(F.col("wanted"))
+        .select(*lane, "minute", F.when(age <= band.longest, F.col("inbound")).alias("inbound"))
     )

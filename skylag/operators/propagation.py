@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from skylag.functions import flights
 from skylag.operators.features import SCENARIO_DELAYS
-from skylag.operators.linking import NARROW_BAND, STANDARD_BAND, Band, with_inbound
+from skylag.operators.joins import never_broadcast
+from skylag.operators.linking import (
+    LANE,
+    NARROW_BAND,
+    STANDARD_BAND,
+    Band,
+    join_slots,
+    slot_inbounds,
+)
 
 
 def carrier_inbound_summary(linked: DataFrame) -> DataFrame:
@@ -51,9 +59,11 @@ def band_differences(
     narrow: Band = NARROW_BAND,
 ) -> DataFrame:
     """Per hub: the departures linked under each band, and those whose inbound differs."""
-    linked = departures
-    for name, band in (("wide", wide), ("narrow", narrow)):
-        linked = with_inbound(linked, arrivals, band).withColumnRenamed("inbound", name)
+    one, other = (
+        slot_inbounds(departures, arrivals, band).withColumnRenamed("inbound", name)
+        for name, band in (("wide", wide), ("narrow", narrow))
+    )
+    linked = join_slots(departures, one.join(never_broadcast(other), ["minute", *LANE]))
     return linked.groupBy("origin").agg(
         F.count("*").alias("flights"),
         F.count("wide").alias("linked_wide"),

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.operators.joins import broadcast_if_small, join_groups
+from skylag.operators.joins import broadcast_groups, join_groups
 from skylag.operators.running import running_totals
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -63,14 +63,16 @@ def trim_tails(
     shares: tuple[float, float],
     by: Sequence[str],
     counts: DataFrame | None = None,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """The rows whose `column` lies strictly between two quantiles of their group.
 
-    Pass the column's value `counts` if they are at hand.
+    Pass the column's value `counts` if they are at hand, and `max_groups` if the keys bound it.
     """
     ranked = ranked_values(value_counts(rows, column, by) if counts is None else counts, by)
     bounds = ranked.groupBy(*by).agg(
         quantile(shares[0]).alias("low"), quantile(shares[1]).alias("high")
     )
     inside = (F.col(column) > F.col("low")) & (F.col(column) < F.col("high"))
-    return join_groups(rows, broadcast_if_small(bounds), by).where(inside).drop("low", "high")
+    bounded = join_groups(rows, broadcast_groups(bounds, max_groups), by)
+    return bounded.where(inside).drop("low", "high")

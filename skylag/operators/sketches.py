@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skylag import schemas
 from skylag.functions.flights import all_known
 from skylag.operators import metrics
-from skylag.operators.joins import broadcast_if_small, join_groups
+from skylag.operators.copies import repeat_rows
+from skylag.operators.joins import lookup
 from skylag.operators.quantiles import QUARTILES
 from skylag.runtime import materialize
 
@@ -21,7 +22,6 @@ _KEPT_HASH_BITS = 13
 
 # 2**11 - 1 cut points leave about 0.05% of the positives between two neighbours.
 _CUT_BITS = 11
-_BROADCAST_CUT_LISTS = 1_000
 
 ROUTE_SUMMARIES = schemas.record(
     destination=schemas.STRING,
@@ -107,10 +107,16 @@ def monthly_route_options(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _with_score_band(cases: DataFrame) -> DataFrame:
+def _with_cuts(counts: DataFrame, cuts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The score counts of each group that has `cuts`, with them. Large groups are not shuffled."""
+    rows, table = (side.withColumn("group", F.struct(*by)) for side in (counts, cuts))
+    return lookup(rows, table.drop(*by), ["group"], "inner")
+
+
+def _with_score_band(counts: DataFrame) -> DataFrame:
     """Add the `band` of a score among its sorted `cuts`: odd on a cut, even between two."""
-    score, below = F.col("prediction_prob"), F.col("cuts_below")
-    searched = cases.withColumn("cuts_below", F.lit(0))
+    score, below = F.col("threshold"), F.col("cuts_below")
+    searched = counts.withColumn("cuts_below", F.lit(0))
     for bit in reversed(range(_CUT_BITS)):
         passes = F.get("cuts", below + (2**bit - 1)) < score
         searched = searched.withColumn("cuts_below", below + passes.cast("int") * 2**bit)
@@ -125,22 +131,20 @@ def approx_quality(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     for each cut point. Unlike bins of fixed width, this bounds both errors however the scores
     cluster: only a band's few positives can be misordered or lost by moving a threshold.
     """
-    cases = materialize(cases.select(*by, "prediction_prob", "delayed"))
-    positive = F.col("delayed") == 1
+    counts = materialize(metrics.score_counts(cases, by))
     steps = 2**_CUT_BITS - 2
     shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
     cuts = (
-        cases.where(positive)
+        repeat_rows(counts.drop("negatives"), "positives")
         .groupBy(*by)
-        .agg(F.percentile_approx("prediction_prob", shares, RANK_ACCURACY).alias("cuts"))
+        .agg(F.percentile_approx("threshold", shares, RANK_ACCURACY).alias("cuts"))
     )
     bands = (
-        _with_score_band(join_groups(cases, broadcast_if_small(cuts, _BROADCAST_CUT_LISTS), by))
+        _with_score_band(_with_cuts(counts, cuts, by))
         .groupBy(*by, "band")
         .agg(
-            F.min("prediction_prob").alias("threshold"),
-            F.count_if(positive).alias("positives"),
-            F.count_if(~positive).alias("negatives"),
+            F.min("threshold").alias("threshold"),
+            *(F.sum(name).alias(name) for name in ("positives", "negatives")),
         )
     )
     group = Window.partitionBy(*by)

@@ -99,14 +99,14 @@ def summarise_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Sheather-Jones smoothing width of each direction's raw and trimmed delays."""
     staged = delays.staged_delay_counts(flights(spark, data_dir))
-    found = density.bandwidths(staged, delays.DIRECTION_STAGE)
+    found = density.bandwidths(staged, delays.DIRECTION_STAGE, delays.MAX_DIRECTION_STAGES)
     return found.select(*delays.DIRECTION_STAGE, "flights", "bandwidth")
 
 
 def delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of delay minutes per direction, before and after trimming."""
     staged = delays.staged_delay_counts(flights(spark, data_dir))
-    return density.densities(staged, delays.DIRECTION_STAGE)
+    return density.densities(staged, delays.DIRECTION_STAGE, max_groups=delays.MAX_DIRECTION_STAGES)
 
 
 def _fits(
