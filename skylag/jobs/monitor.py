@@ -1,17 +1,30 @@
 """Watching the deployed model, and replacing it when it wears out."""
 
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.functions.times import local_time
 from skylag.jobs.train import retrain
+from skylag.models.boosting import Budget
+from skylag.models.classifier import ROUTINE_BUDGET
+from skylag.operators.calibration import calibration_levels
+from skylag.operators.coverage import FEED_FUTURE_DAYS
 from skylag.operators.drift import weekly_drift
-from skylag.operators.monitoring import DEFAULT_RULE, QualityRule, daily_alarms, rolling_quality
-from skylag.operators.outcomes import final_cases
-from skylag.sources.warehouse import TableSpec, Warehouse
+from skylag.operators.monitoring import (
+    DEFAULT_RULE,
+    QualityRule,
+    daily_alarms,
+    rolling_comparison,
+    rolling_quality,
+)
+from skylag.operators.outcomes import MODEL_AND_TYPE, final_cases, one_case_per_flight, scored_cases
+from skylag.runtime import materialize
+from skylag.sources.warehouse import DEPARTURES, PREDICTIONS, TableSpec, Warehouse
 
 MODEL_QUALITY = TableSpec(
     "model_quality",
@@ -29,6 +42,21 @@ MODEL_QUALITY = TableSpec(
 )
 
 
+def _start_of(day: date) -> datetime:
+    return datetime.combine(day, time.min)
+
+
+def stored_evidence(
+    warehouse: Warehouse, first_flight: date | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored predictions and departures: all, or the days that bear on later flights."""
+    predictions, departures = warehouse.table(PREDICTIONS), warehouse.table(DEPARTURES)
+    if first_flight is None:
+        return predictions.read(), departures.read()
+    run_dates = predictions.days_from(first_flight - timedelta(FEED_FUTURE_DAYS))
+    return predictions.read(run_dates), departures.read(departures.days_from(first_flight))
+
+
 def track_quality(
     predictions: DataFrame,
     departures: DataFrame,
@@ -36,53 +64,82 @@ def track_quality(
     rule: QualityRule = DEFAULT_RULE,
     since: date | None = None,
 ) -> DataFrame:
-    """Replace the days of the quality table for which there are outcomes, and return the table.
+    """Replace the days of the quality table for which there are outcomes, and return those days.
 
     With `since`, earlier days stay as they are, and only the flights still needed are read.
     """
     cases, wanted = final_cases(predictions, departures), F.lit(True)
     if since:
-        first_needed = datetime.combine(since - timedelta(rule.window_days - 1), time.min)
+        first_needed = _start_of(rule.window_start(since))
         cases = cases.where(F.col("scheduled_departure") >= local_time(first_needed))
         wanted = F.col("flight_date") >= since
     table = warehouse.table(MODEL_QUALITY)
-    table.replace(rolling_quality(cases, rule).where(wanted))
-    return table.read()
+    return table.read_batches([table.replace(rolling_quality(cases, rule).where(wanted))])
 
 
-def retrain_if_degraded(
-    quality: DataFrame,
-    baseline: DataFrame,
+def calibrate(predictions: DataFrame, departures: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store and return the table that turns each deployed model's scores into probabilities."""
+    levels = calibration_levels(scored_cases(predictions, departures), MODEL_AND_TYPE)
+    return warehouse.reports("calibrate").write_table("levels", levels)
+
+
+@dataclass(frozen=True)
+class ModelInService:
+    """A model's `cases`, one per flight, and the rows that it learned from.
+
+    `bundle` is its name and `since` its first day in service, where these are known.
+    """
+
+    cases: DataFrame
+    training_rows: DataFrame
+    bundle: str | None = None
+    since: date | None = None
+
+    def serves(self, time_column: str) -> Column:
+        """Whether a row's time or date falls on or after the model's first day."""
+        return F.col(time_column).cast("date") >= self.since if self.since else F.lit(True)
+
+
+def retrain_while_degrading(
+    deployed: ModelInService,
     history: DataFrame,
     warehouse: Warehouse,
     rule: QualityRule = DEFAULT_RULE,
+    budget: Budget = ROUTINE_BUDGET,
 ) -> DataFrame:
-    """Retrain after the first day with an alarm, and score the later days with the new model.
+    """Follow the days in `history`, the training table. Every alarm brings a new model next day.
 
-    `quality` is the deployed model's rolling quality, `baseline` its training rows, and `history`
-    the training table up to now. Returns `monitoring.daily_alarms` with three more columns, which
-    are null until the model is replaced: the new `bundle`, and the number of flights and the AUC
-    in its own rolling window. The rescored departures are stored with the reports.
+    Returns `monitoring.daily_alarms` for the `bundle` in service on each day: its own quality, and
+    the drift from its own training rows. `rolling_comparison` sets it against the model that it
+    replaced, on the same flights. The departures that each new model scored go to the reports.
     """
-    reports = warehouse.reports("retrain_if_degraded")
-    drift = reports.write_table("drift", weekly_drift(baseline, history))
-    alarms = reports.write_table("alarms", daily_alarms(quality, drift, rule))
-    first = alarms.where(F.col("alarm").isNotNull()).orderBy("flight_date").first()
-    if first is None:
-        reports.write_figures("decision", retrained=False)
-        kinds = {"bundle": "string", "retrained_flights": "long", "retrained_auc": "double"}
-        return alarms.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
-
-    cutoff = datetime.combine(first["flight_date"] + timedelta(1), time.min)
-    trained = retrain(history, cutoff, warehouse)
-    reports.write_figures(
-        "decision", retrained=True, alarm=first["alarm"], cutoff=cutoff, bundle=trained.bundle_name
-    )
-    rescored = reports.write_table("rescored_departures", trained.scored)
-    renewed = rolling_quality(rescored.where(F.col("delayed").isNotNull()), rule).select(
-        "flight_date",
-        F.lit(trained.bundle_name).alias("bundle"),
-        F.col("flights").alias("retrained_flights"),
-        F.col("auc").alias("retrained_auc"),
-    )
-    return alarms.join(renewed, "flight_date", "full")
+    reports, spells = warehouse.reports("retrain_while_degrading"), []
+    model, replaced = deployed, deployed.cases.limit(0)
+    while True:
+        days = _watch(model, replaced, history, rule)
+        alarm = days.dropna(subset=["alarm"]).orderBy("flight_date").first()
+        spells.append(days.where(F.col("flight_date") <= alarm["flight_date"]) if alarm else days)
+        if not alarm:
+            return reports.write_table("days", reduce(DataFrame.unionByName, spells))
+
+        since = alarm["flight_date"] + timedelta(1)
+        trained = retrain(history, _start_of(since), warehouse, budget=budget)
+        name = trained.bundle_name
+        reports.write_figures(f"reason_for_{name}", alarm=alarm["alarm"], since=since)
+        cases = one_case_per_flight(reports.write_table(f"scored_by_{name}", trained.scored))
+        learned = history.where(F.col("scheduled_departure") < local_time(_start_of(since)))
+        model, replaced = ModelInService(cases, learned, name, since), model.cases
+
+
+def _watch(
+    model: ModelInService, replaced: DataFrame, history: DataFrame, rule: QualityRule
+) -> DataFrame:
+    """What each day would show if the model stayed in service for good."""
+    in_service = model.serves("scheduled_departure")
+    cases = materialize(model.cases.where(in_service))
+    # Part of a week has too few weekdays to be compared with the training rows.
+    drift = weekly_drift(model.training_rows, history.where(in_service))
+    whole_weeks = drift.where(model.serves("week_start"))
+    days = daily_alarms(materialize(rolling_quality(cases, rule)), whole_weeks, rule)
+    compared = days.join(rolling_comparison(cases, replaced, rule), "flight_date", "left")
+    return materialize(compared.withColumn("bundle", F.lit(model.bundle).cast("string")))

@@ -1,10 +1,13 @@
 """Building the training table, and keeping it in step with the stored flights."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.days import Day, days_around
+from skylag.jobs.ingest import backfill
+from skylag.operators.copies import with_row_ids
 from skylag.operators.features import training_table
 from skylag.operators.linking import STANDARD_BAND, Band
 from skylag.runtime import materialize
@@ -14,16 +17,27 @@ TRAINING_VIEW = "delay_training"
 
 
 def publish_view(warehouse: Warehouse, view: str = TRAINING_VIEW) -> DataFrame:
-    """Give the stored table's current content a name in the session, and return it."""
-    rows = warehouse.table(TRAINING).read()
-    rows.createOrReplaceTempView(view)
-    return rows
+    """Give the stored table a name that outlasts the session, and return its current rows."""
+    warehouse.publish(view, TRAINING)
+    return warehouse.view(view)
+
+
+def numbered_rows(warehouse: Warehouse, view: str = TRAINING_VIEW) -> DataFrame:
+    """A published training table, checked, with the `row_id` that splitting needs."""
+    return materialize(with_row_ids(schemas.conform(warehouse.view(view), schemas.TRAINING_TABLE)))
 
 
-def numbered_rows(warehouse: Warehouse) -> DataFrame:
-    """The published table with the `row_id` that splitting needs, checkpointed to keep it fixed."""
-    numbered = publish_view(warehouse).withColumn("row_id", F.monotonically_increasing_id())
-    return materialize(numbered.select(*schemas.TRAINING_ROWS.names))
+def publish_from_boards(
+    replies: DataFrame,
+    airlines: DataFrame,
+    run_date: date,
+    warehouse: Warehouse,
+    view: str = TRAINING_VIEW,
+) -> None:
+    """Start a warehouse: backfill its flights, derive the training table and publish that."""
+    backfill(replies, run_date, warehouse)
+    refresh(airlines, warehouse)
+    warehouse.publish(view, TRAINING)
 
 
 def build(
@@ -50,22 +64,19 @@ def flights_to_relink(
 def refresh(airlines: DataFrame, warehouse: Warehouse, band: Band = STANDARD_BAND) -> set[Day]:
     """Rewrite the days affected by flights stored since the last refresh, and return those days.
 
-    The new rows are tagged with the flight batches that they reflect. As rows and tags are
-    committed together, a refresh that was stopped is simply done again.
+    The new rows are tagged with the last batch of each flight table that they reflect. As rows and
+    tags are committed together, a refresh that was stopped is simply done again.
     """
     table = warehouse.table(TRAINING)
-    reflected = {tag for batch in table.batches() for tag in batch.tags}
-    new_arrivals, new_departures = (
-        [batch for batch in warehouse.table(spec).batches() if batch.folder not in reflected]
-        for spec in (ARRIVALS, DEPARTURES)
-    )
-    days, departures, arrivals = flights_to_relink(
-        warehouse,
-        {day for batch in new_arrivals for day in batch.days},
-        {day for batch in new_departures for day in batch.days},
-        band,
-    )
+    latest = table.log.after(table.log.count() - 1)
+    reflected = dict(tag.split(":") for batch in latest for tag in batch.tags)
+    changed, tags = [], []
+    for spec in (ARRIVALS, DEPARTURES):
+        seen = int(reflected.get(spec.name, 0))
+        new = warehouse.table(spec).log.after(seen)
+        changed.append({day for batch in new for day in batch.days})
+        tags.append(f"{spec.name}:{seen + len(new)}")
+    days, departures, arrivals = flights_to_relink(warehouse, *changed, band)
     if days:
-        tags = [batch.folder for batch in new_arrivals + new_departures]
         table.replace(training_table(departures, arrivals, airlines, band), days, tags)
     return days

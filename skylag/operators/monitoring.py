@@ -1,13 +1,17 @@
 """Model quality over time, and the signal to retrain."""
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.operators.features import TENTATIVE
+from skylag.operators.joins import never_broadcast
 from skylag.operators.metrics import roc_areas, score_counts, sweep_counts
+from skylag.operators.outcomes import FLIGHT_KEY
+from skylag.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -27,6 +31,10 @@ class QualityRule:
         if self.window_days < 1:
             raise ValueError("a window has at least one day")
 
+    def window_start(self, day: date) -> date:
+        """The first day of the window that ends on `day`."""
+        return day - timedelta(self.window_days - 1)
+
     def broken(self) -> Column:
         """Whether a row's `auc` is known and too low."""
         # In binary floating point, 0.86 - 0.05 is not 0.81.
@@ -70,6 +78,19 @@ def rolling_quality(cases: DataFrame, rule: QualityRule = DEFAULT_RULE) -> DataF
     )
 
 
+def rolling_comparison(
+    cases: DataFrame, replaced: DataFrame, rule: QualityRule = DEFAULT_RULE
+) -> DataFrame:
+    """Per window, over the `shared_flights` that two models both scored: the AUC of each."""
+    old_scores = replaced.select(*FLIGHT_KEY, F.col("prediction_prob").alias("old_prob"))
+    shared = materialize(cases.join(never_broadcast(old_scores), list(FLIGHT_KEY)))
+    own = rolling_quality(shared, rule).select(
+        "flight_date", F.col("flights").alias("shared_flights"), F.col("auc").alias("shared_auc")
+    )
+    old = rolling_quality(shared.withColumn("prediction_prob", F.col("old_prob")), rule)
+    return own.join(old.select("flight_date", F.col("auc").alias("replaced_auc")), "flight_date")
+
+
 def daily_alarms(
     quality: DataFrame, drift: DataFrame, rule: QualityRule = DEFAULT_RULE
 ) -> DataFrame:
@@ -95,7 +116,7 @@ def daily_alarms(
     return quality.join(weekly, "flight_date", "left").select(
         "flight_date",
         "flights",
-        F.col("auc").alias("deployed_auc"),
+        "auc",
         F.col("worst.feature").alias("drift_feature"),
         F.col("worst.distance").alias("drift_distance"),
         alarm.alias("alarm"),

@@ -50,6 +50,12 @@ def final_cases(predictions: DataFrame, departures: DataFrame) -> DataFrame:
     return last.join(never_broadcast(flight_outcomes(departures)), list(FLIGHT_KEY))
 
 
+def one_case_per_flight(scored: DataFrame) -> DataFrame:
+    """Scored rows of the training table as cases. As in `final_cases`, the highest values count."""
+    known = scored.where(flights.all_known(*FLIGHT_KEY, "delayed")).groupBy(*FLIGHT_KEY)
+    return known.agg(*(F.max(n).alias(n) for n in ("prediction_prob", "prediction", "delayed")))
+
+
 def nearest_scenarios(predictions: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per run and flight, the what-if row that came closest to the inbound's `real_delay`."""
     inbound = ("arrival_flight_num", "scheduled_arrival", "origin", "destination", "cargo")

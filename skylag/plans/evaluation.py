@@ -93,6 +93,12 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.withColumnsRenamed({"threshold": "best_threshold", "f_score": "f1"})
 
 
+def calibrate_delay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of each deployed model's scores, with the real probability of delay in each."""
+    departures = read_input(spark, data_dir, "departures")
+    return monitor.calibrate(_log(spark, data_dir), departures, Warehouse.scratch(spark))
+
+
 def approx_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated AUC and a near-best F1 cut-off for each deployed model, without a full sweep."""
     return approx_quality(_cases(spark, data_dir), MODEL_AND_TYPE)

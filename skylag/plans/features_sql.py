@@ -66,13 +66,14 @@ _PAST = f"{HISTORY}, known AS (SELECT 0 AS run_date, * FROM history)"
 PAST_TRAINING = f"{_PAST}, {_FEATURED}"
 
 _HORIZONS = f"""{BOARD_MOVEMENTS},
+run_dates AS (
+    SELECT unnest(['2024-04-20', '2024-04-21', '2024-04-22']::DATE[]) AS run_date
+    UNION SELECT fetched_at::DATE FROM replies
+),
 known AS (
     SELECT * FROM movements JOIN (
-        SELECT run_date, reply_id
-        FROM (SELECT *, unnest(['2024-04-20', '2024-04-21', '2024-04-22']::DATE[]) AS run_date
-            FROM replies)
-        WHERE good AND fetched_at::DATE <= run_date
-            AND request_date - run_date BETWEEN CASE WHEN arrival THEN -7 ELSE 1 END AND 7
+        SELECT run_date, reply_id FROM replies JOIN run_dates ON fetched_at::DATE <= run_date
+        WHERE good AND request_date - run_date BETWEEN CASE WHEN arrival THEN -7 ELSE 1 END AND 7
         QUALIFY row_number() OVER (
             PARTITION BY run_date, {BOARD} ORDER BY fetched_at DESC, reply_id DESC) = 1
     ) USING (reply_id)
@@ -149,6 +150,12 @@ known AS (
 SELECT * FROM training
 """
 
+BACKFILLED_TRAINING_TABLE = f"""
+WITH {BOARD_MOVEMENTS}, {BACKFILLED},
+known AS (SELECT 0 AS run_date, {MOVEMENT} FROM backfilled), {_FEATURED}
+SELECT * FROM training
+"""
+
 HORIZON_MOVEMENTS = f"""
 WITH {_HORIZONS}
 SELECT request_date, {MOVEMENT} FROM known WHERE run_date = DATE '2024-04-22'

@@ -12,6 +12,7 @@ from skylag.days import Day
 from skylag.operators.movements import split_directions, stack_movements
 from skylag.runtime import new_workspace
 from skylag.sources.day_table import DayTable
+from skylag.sources.files import Folder
 from skylag.sources.reports import Reports
 
 
@@ -57,6 +58,24 @@ class Warehouse:
         """Open a table. One that was never written is empty."""
         return DayTable(self.spark, self.path_of(spec.name), spec.schema, F.col(spec.day_column))
 
+    def publish(self, name: str, spec: TableSpec) -> None:
+        """Give a table a lasting name, by which any later session can open it as a `view`."""
+        views = Folder(self.spark, self.path_of("views"))
+        definition = {"table": spec.name, "schema": spec.schema.jsonValue(), "day": spec.day_column}
+        if not views.has(f"{name}.json") or views.read_json(f"{name}.json") != definition:
+            views.write_json(f"{name}.json", definition)
+
+    def view(self, name: str) -> DataFrame:
+        """The current rows that are published under `name`, which SQL can then use as well."""
+        views = Folder(self.spark, self.path_of("views"))
+        if not views.has(f"{name}.json"):
+            raise LookupError(f"{self.root} has no view named {name}")
+        saved = views.read_json(f"{name}.json")
+        spec = TableSpec(saved["table"], StructType.fromJson(saved["schema"]), saved["day"])
+        rows = self.table(spec).read()
+        rows.createOrReplaceTempView(name)
+        return rows
+
     def reports(self, job: str) -> Reports:
         """Start the reports of a new run of `job`."""
         return Reports(self.spark, self.root, job)

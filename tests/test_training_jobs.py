@@ -11,11 +11,15 @@ from skylag import schemas
 from skylag.jobs import train, training_table
 from skylag.models.boosting import Budget
 from skylag.models.bundles import PIECES, IncompleteBundle
+from skylag.models.importance import shuffled_features
 from skylag.models.search import SearchSize, best_candidate
+from skylag.operators.sampling import with_split
 from skylag.plans import features, modelling, streams
-from skylag.plans.features_sql import NIGHTLY_SCENARIOS, TRAINING_TABLE
+from skylag.plans.features_sql import BACKFILLED_TRAINING_TABLE, NIGHTLY_SCENARIOS, TRAINING_TABLE
 from skylag.plans.preparation_sql import CLEAN_ROWS, SPLIT_SIZES
+from skylag.runtime import another_session
 from skylag.sources.inputs import read_input
+from skylag.sources.warehouse import Warehouse
 from tests.support import (
     DAY,
     assert_same_table,
@@ -84,6 +88,77 @@ def test_the_published_table_trains_with_settings_saved_earlier(spark, small_dir
     assert not list(Path(warehouse.root).glob("reports/train/*/search"))
 
 
+def test_another_session_reads_the_view_and_splits_it_alike_under_any_layout(
+    spark, untidy_dir, warehouse
+):
+    inputs = (read_input(spark, untidy_dir, t) for t in ("departures", "arrivals", "airlines"))
+    published = training_table.build(*inputs, warehouse)
+    other = Warehouse(another_session(spark), warehouse.root)
+    other.spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    assert not other.spark.catalog.tableExists(training_table.TRAINING_VIEW)
+    numbered = map(training_table.numbered_rows, (warehouse, other))
+    first, second = (tuples(with_split(rows)) for rows in numbered)
+    assert first == second
+    assert len(set(first)) == published.dropna(subset="delayed").count()
+    assert other.spark.table(training_table.TRAINING_VIEW).count() == published.count()
+    with pytest.raises(LookupError, match="no view named other"):
+        other.view("other")
+
+
+def test_training_from_boards_keeps_and_judges_the_published_rows(spark, medium_dir):
+    scored = modelling.train_from_boards(spark, medium_dir)
+    kept = f"""WITH published AS ({BACKFILLED_TRAINING_TABLE}) SELECT * FROM published
+        WHERE delayed IS NOT NULL AND coalesce(arrival_delay
+            BETWEEN (SELECT quantile_cont(arrival_delay, 0.01) FROM published)
+            AND (SELECT quantile_cont(arrival_delay, 0.99) FROM published), true)"""
+    assert_same_table(scored.select(scored.columns[:-4]), sql(medium_dir, kept))
+    test = scored.where("split = 'test'").toPandas()
+    assert auc_of(test) >= 0.7
+    assert_verdicts_follow_one_threshold(test)
+    assert test["model_threshold"][0] == best_f1_threshold(test)
+
+
+def test_each_feature_is_shuffled_by_itself_and_alike_under_any_layout(spark, untidy_dir):
+    rows = read_input(spark, untidy_dir, "training_rows")
+    shuffled = shuffled_features(rows)
+    assert tuples(shuffled) == tuples(shuffled_features(rows.repartition(5)))
+    original = rows.toPandas().set_index("row_id").sort_index()
+    for feature, dealt in shuffled.where("feature != ''").toPandas().groupby("feature"):
+        dealt = dealt.set_index("row_id").sort_index()[original.columns]
+        assert [name for name in original if not dealt[name].equals(original[name])] == [feature]
+        assert sorted(map(str, dealt[feature])) == sorted(map(str, original[feature]))
+
+
+def test_inbound_delay_matters_most_and_a_constant_not_at_all(spark, medium_dir, warehouse):
+    rows = read_input(spark, medium_dir, "training_rows").withColumn("fleet_size", F.lit(7))
+    ranked = train.rank_features(rows, warehouse).toPandas().set_index("feature")
+    assert sorted(ranked["place"]) == list(range(1, 13))
+    assert ranked["place"].idxmin() == "arrival_delay"
+    assert ranked["auc_drop"]["arrival_delay"] > 0.05
+    assert ranked["auc_drop"]["fleet_size"] == 0
+
+
+def test_the_baseline_reports_its_trees_and_test_auc(spark, small_dir, warehouse):
+    rows = read_input(spark, small_dir, "training_rows")
+    scored = train.fit_baseline(rows, warehouse, Budget(30, patience=3)).toPandas()
+    curve = reported_table(warehouse, "fit_baseline", "learning_curve")
+    assert reported_figures(warehouse, "fit_baseline", "fit") == {
+        "trees_grown": curve.count(),
+        "trees_kept": curve.where("is_best").first()["boost_round"],
+        "test_auc": pytest.approx(auc_of(scored[scored["split"] == "test"])),
+    }
+
+
+def test_the_named_search_lets_low_learning_rates_compete(spark, untidy_dir):
+    ranking = modelling.tune_random_search(spark, untidy_dir).toPandas()
+    assert list(ranking["draw"]) == list(range(1, 26))
+    assert list(ranking["mean_auc"]) == pytest.approx([np.mean(f) for f in ranking["fold_auc"]])
+    leaders = ranking.nlargest(6, "mean_auc")
+    assert list(leaders["is_best"]) == [True] + [False] * 5
+    assert leaders["mean_auc"].min() > 0.7
+    assert leaders["learning_rate"].min() <= 0.1
+
+
 def test_training_refuses_a_table_with_other_columns(spark, small_dir, warehouse):
     rows = read_input(spark, small_dir, "training_rows").drop("iata")
     with pytest.raises(schemas.SchemaMismatch, match="iata .* missing; cargo should be int"):
@@ -157,7 +232,7 @@ def test_scoring_covers_every_scenario(spark, untidy_dir, query, first_night):
     predictions = query(spark, untidy_dir)
     info = schemas.SCENARIO_INFO.names
     scenarios = f"""SELECT {", ".join(info)}, run_date || ' 23:59:59' AS prediction_date
-        FROM ({NIGHTLY_SCENARIOS}) WHERE day(run_date) >= {first_night}"""
+        FROM ({NIGHTLY_SCENARIOS}) WHERE day(run_date) BETWEEN {first_night} AND 22"""
     assert predictions.columns == schemas.PREDICTIONS.names
     assert_same_table(predictions.select(*info, "prediction_date"), sql(untidy_dir, scenarios))
 
