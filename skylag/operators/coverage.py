@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.days import days_around
+from skylag.days import Day, days_around
 from skylag.functions.flights import hub_airport
 from skylag.functions.times import local_time
 from skylag.operators import boards
@@ -45,6 +45,11 @@ class BoardWindow:
         offsets = (*self.arrivals, *self.departures)
         return days_around(run_dates, min(offsets), max(offsets))
 
+    def run_dates(self, days: Iterable[Day]) -> set[date]:
+        """The run dates whose windows may hold any of the board dates `days`."""
+        offsets = (*self.arrivals, *self.departures)
+        return days_around(days, -max(offsets), -min(offsets))
+
     def covers(self, run_date: date) -> Column:
         """Whether a row's board is in the window, as a filter that reaches the file scan."""
 

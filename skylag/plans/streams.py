@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylag.plans import common
+from skylag.plans.common import NIGHTS, airline_file, warehouse_with_model
 from skylag.sources.inputs import read_input
 from skylag.sources.warehouse import PREDICTIONS, Warehouse
-from skylag.streaming import boards, flights, quality
+from skylag.streaming import boards, cycle, flights, quality, scoring
 from skylag.streaming.landing import Landing, replay
 
 _TIME_COLUMNS = {
@@ -36,17 +36,20 @@ def stream_flight_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of three nightly runs, kept current while their boards land."""
-    warehouse, bundle_name = common.warehouse_with_model(spark, data_dir)
-    boards.score_nightly(
-        _landed(spark, data_dir, "board_replies"),
-        common.airline_file(spark, data_dir),
-        [common.end_of(night) for night in common.NIGHTS],
-        bundle_name,
-        warehouse,
-    ).awaitTermination()
+    warehouse, bundle_name = warehouse_with_model(spark, data_dir)
+    replies, airlines = _landed(spark, data_dir, "board_replies"), airline_file(spark, data_dir)
+    scoring.score_nightly(replies, airlines, bundle_name, warehouse, only=NIGHTS).awaitTermination()
     return warehouse.table(PREDICTIONS).read()
 
 
+def stream_nightly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per night and hub, what an unattended warehouse received, merged, scored and judged."""
+    warehouse, bundle_name = warehouse_with_model(spark, data_dir)
+    replies, airlines = _landed(spark, data_dir, "board_replies"), airline_file(spark, data_dir)
+    cycle.run_nights(replies, airlines, bundle_name, warehouse).awaitTermination()
+    return warehouse.table(cycle.NIGHTLY_SUMMARY).read()
+
+
 def stream_daily_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hub's daily departures and delays, kept right while days land late or twice."""
     warehouse = Warehouse.scratch(spark)

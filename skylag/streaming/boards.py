@@ -1,30 +1,23 @@
 """Streaming jobs on landed board replies."""
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skylag import schemas
-from skylag.jobs.predict import run_name, score_runs
-from skylag.jobs.train import bundle_store
-from skylag.operators import boards, coverage, revisions
+from skylag.operators import boards, revisions
 from skylag.operators.movements import MOVEMENT_KEY
-from skylag.sources.airlines import read_airlines
-from skylag.sources.day_table import distinct_days
-from skylag.sources.warehouse import PREDICTIONS, SOURCE_BOARD, TableSpec, Warehouse
+from skylag.sources.warehouse import SOURCE_BOARD, TableSpec, Warehouse
 from skylag.streaming.landing import Landing, follow
 
 _REPLY = schemas.pick(schemas.BOARD_REPLIES, *boards.REPLY_ORDER)
-_DECODED = schemas.record(_REPLY, schemas.BOARD, hub=schemas.STRING, blocks=schemas.BOARD_BODY)
+DECODED_REPLIES = schemas.record(
+    _REPLY, schemas.BOARD, hub=schemas.STRING, blocks=schemas.BOARD_BODY
+)
 
-BOARD_LOG = TableSpec("board_log", _DECODED, "request_date")
+BOARD_LOG = TableSpec("board_log", DECODED_REPLIES, "request_date")
 BOARD_FLIGHTS = TableSpec(
     "board_flights", schemas.record(SOURCE_BOARD, schemas.MOVEMENTS), "request_date"
 )
-SCORING_BOARDS = TableSpec("scoring_boards", _DECODED, "request_date")
 SIGHTINGS = TableSpec("sightings", schemas.record(_REPLY, schemas.MOVEMENTS), "scheduled_time")
 FLIGHT_REVISIONS = TableSpec(
     "flight_revisions",
@@ -47,8 +40,9 @@ def mirror_boards(
     log, flights = warehouse.table(BOARD_LOG), warehouse.table(BOARD_FLIGHTS)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        warehouse.reports("mirror_boards").write_table("rejected", boards.rejected_replies(batch))
-        days = log.append_once(boards.good_replies(batch), tag).days
+        decoded = boards.decode_once(batch)
+        warehouse.reports("mirror_boards").write_table("rejected", boards.rejected_replies(decoded))
+        days = log.append_once(boards.good_replies(decoded), tag).days
         newest = boards.newest_replies(log.read(days))
         flights.replace(boards.board_movements(newest, keep=SOURCE_BOARD.names), days)
 
@@ -69,34 +63,3 @@ def track_revisions(
     good = boards.good_replies(replies.stream(warehouse.spark, schemas.BOARD_REPLIES))
     sightings = boards.board_movements(good, keep=boards.REPLY_ORDER)
     return follow(sightings, "track_revisions", warehouse, handle, every)
-
-
-def score_nightly(
-    replies: Landing,
-    airline_file: str,
-    run_times: Sequence[datetime],
-    bundle_name: str,
-    warehouse: Warehouse,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep one run per night of `run_times` in the predictions table.
-
-    A run is scored again whenever a board lands that it should have seen. It then replaces its
-    own rows, and leaves other runs of its date alone.
-    """
-    bundle = bundle_store(warehouse).load(bundle_name)
-    airlines = read_airlines(warehouse.spark, airline_file)
-    log, predictions = warehouse.table(SCORING_BOARDS), warehouse.table(PREDICTIONS)
-    run_dates = [run_time.date() for run_time in run_times]
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        fresh = log.read_batches([log.append_once(batch, tag)])
-        nights = distinct_days(coverage.replies_by_run(fresh, run_dates), "run_date")
-        due = [run_time for run_time in run_times if run_time.date() in nights]
-        if due:
-            scored = score_runs(log.read(coverage.SCORING.days(nights)), airlines, bundle, due)
-            others = ~F.col("prediction_date").isin(*map(run_name, due))
-            predictions.replace(predictions.read(nights).where(others).unionByName(scored), nights)
-
-    good = boards.good_replies(replies.stream(warehouse.spark, schemas.BOARD_REPLIES))
-    return follow(good, "score_nightly", warehouse, handle, every)

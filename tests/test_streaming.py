@@ -1,6 +1,8 @@
 """The streaming jobs with late, repeated and revised input, and a stop in every delivery."""
 
+import shutil
 from datetime import date, datetime
+from unittest.mock import ANY
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,19 +10,23 @@ from pyspark.errors import StreamingQueryException
 from skylag import schemas
 from skylag.jobs import train
 from skylag.models.boosting import Budget
+from skylag.plans import streams
+from skylag.plans.streams_sql import NIGHTLY_COUNTS
 from skylag.sources.inputs import read_input
-from skylag.sources.warehouse import PREDICTIONS
-from skylag.streaming import boards, flights, quality
+from skylag.sources.warehouse import PREDICTIONS, Warehouse
+from skylag.streaming import boards, cycle, flights, quality, scoring
 from skylag.streaming.landing import Landing, replay
 from tests.support import (
     DAY,
     after,
     arrival,
+    assert_same_table,
     departure,
     entry,
     frame,
     reply,
     reported_table,
+    sql,
     stop_before_commit,
     tuples,
 )
@@ -110,30 +116,91 @@ def test_a_later_actual_time_moves_counted_cases(warehouse, landing, run_with_a_
         assert tuples(warehouse.table(quality.DAILY_CONFUSION).read()) == expected
 
 
-def test_a_late_board_makes_a_run_replace_only_its_own_rows(
-    spark, small_dir, tmp_path, warehouse, landing, run_with_a_stop
-):
+@pytest.fixture
+def model(spark, small_dir, tmp_path, warehouse):
+    """The airline file and the name of a saved bundle."""
     rows = read_input(spark, small_dir, "training_rows")
     bundle = train.fit_routine_bundle(rows, budget=Budget(2))
-    name = train.bundle_store(warehouse).save(bundle, DAY)
     airline_file = tmp_path / "airlines.csv"
     airline_file.write_text("icao,iata,airline_name,aircrafts\nAAA,AA,Test Air,3\n")
+    return str(airline_file), train.bundle_store(warehouse).save(bundle, DAY)
+
+
+def test_new_nights_are_scored_unasked_and_a_late_board_replaces_only_their_rows(
+    spark, warehouse, model, landing, run_with_a_stop
+):
     other_run = {"prediction_date": "2024-01-08 06:00:00", "flight_num": "other"}
     warehouse.table(PREDICTIONS).append(frame(spark, schemas.PREDICTIONS, [other_run]))
-
-    ahead, nights = date(2024, 1, 12), [datetime(2024, 1, day, 23) for day in (7, 8)]
-    for number, fetched in enumerate([datetime(2024, 1, 7, 22), datetime(2024, 1, 8, 22)]):
-        board = reply(number, [entry(f"AA {number}")], ahead, fetched_at=fetched)
+    for number, day in enumerate([7, 8, 7]):
+        fetch = {"fetched_at": datetime(2024, 1, day, 22), "cargo": number == 2}
+        board = reply(number, [entry(f"AA {number}")], date(2024, 1, 12), **fetch)
         landed = landing(schemas.BOARD_REPLIES, board)
-        run_with_a_stop(boards.score_nightly, landed, str(airline_file), nights, name, warehouse)
+        run_with_a_stop(scoring.score_nightly, landed, *model, warehouse)
     assert tuples(warehouse.table(PREDICTIONS).read(), "prediction_date", "flight_num") == [
-        ("2024-01-07 23:00:00", "AA 0"),
+        ("2024-01-07 23:59:59", "AA 0"),
+        ("2024-01-07 23:59:59", "AA 2"),
         ("2024-01-08 06:00:00", "other"),
-        ("2024-01-08 23:00:00", "AA 1"),
+        ("2024-01-08 23:59:59", "AA 1"),
+        ("2024-01-08 23:59:59", "AA 2"),
     ]
 
 
+def test_each_night_reflects_the_replies_fetched_by_it_however_late_they_land(
+    warehouse, model, landing, monkeypatch
+):
+    def fetched(number, day, entries, **columns):
+        return reply(number, entries, fetched_at=datetime(2024, 1, day, 22, number), **columns)
+
+    planned = [entry(number, status="") for number in ("AA 1", "AA 2", "AA 3")]
+    flown = [entry("AA 1", status="Dep 12:40"), entry("AA 2"), entry("AA 3")]
+    refused = fetched(9, 8, [], status_code=500, hub="ELSE", feed_id=2)
+    deliveries = [
+        [fetched(3, 9, [entry("AA 1"), entry("AA 4")]), fetched(1, 7, planned), refused],
+        # A newer board of the first night no longer lists AA 3, so its forecast is withdrawn.
+        [fetched(4, 8, flown), fetched(2, 7, planned[:2]), refused],
+    ]
+    for rows, commits_allowed in zip(deliveries, (3, 7), strict=True):
+        landed = landing(schemas.BOARD_REPLIES, *rows)
+        stop_before_commit(monkeypatch, commits_allowed)
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            cycle.run_nights(landed, *model, warehouse).awaitTermination()
+        cycle.run_nights(landed, *model, warehouse).awaitTermination()
+
+    assert tuples(warehouse.table(cycle.NIGHTLY_SUMMARY).read()) == [
+        (date(2024, 1, 7), "HUB", 2, 0, 3, 2, ANY, 0, 0, None),
+        (date(2024, 1, 8), "ELSE", 1, 1, 0, 0, 0, 0, 0, None),
+        (date(2024, 1, 8), "HUB", 1, 0, 3, 0, 0, 2, 1, 0.5),
+        (date(2024, 1, 9), "ELSE", 0, 0, 0, 0, 0, 0, 0, None),
+        (date(2024, 1, 9), "HUB", 1, 0, 4, 0, 0, 2, 0, None),
+    ]
+    quarantined = tuples(warehouse.table(cycle.QUARANTINE).read(), "verdict", "body")
+    assert quarantined == [("http_error", refused["body"])]
+    assert tuples(warehouse.table(cycle.MERGED_FLIGHTS).read(), "actual_time") == [(after(5),)] * 4
+
+
+def test_the_nightly_cycle_agrees_with_sql(spark, untidy_dir):
+    summary = streams.stream_nightly_cycle(spark, untidy_dir)
+    assert_same_table(summary.drop("predicted_late", "auc"), sql(untidy_dir, NIGHTLY_COUNTS))
+
+
+def test_a_new_checkpoint_is_refused_instead_of_dropping_or_doubling_rows(
+    spark, tmp_path, warehouse, landing
+):
+    landed = landing(schemas.DEPARTURES, departure())
+    flights.track_punctuality(landed, warehouse).awaitTermination()
+    restored = Warehouse(spark, str(tmp_path / "restored"))
+    shutil.copytree(warehouse.root, restored.root, ignore=shutil.ignore_patterns("checkpoints"))
+    landing(schemas.DEPARTURES, departure(60))
+    with pytest.raises(StreamingQueryException, match="ForeignCheckpoint"):
+        flights.track_punctuality(landed, restored).awaitTermination()
+    assert tuples(restored.table(flights.DAILY_PUNCTUALITY).read(), "flights") == [(1,)]
+
+    for place in (warehouse, Warehouse(spark, str(tmp_path / "rebuilt"))):
+        flights.track_punctuality(landed, place).awaitTermination()
+        assert tuples(place.table(flights.DAILY_PUNCTUALITY).read(), "flights") == [(2,)]
+
+
 def test_a_replay_comes_in_several_batches(spark, small_dir, warehouse):
     landed = replay(read_input(spark, small_dir, "departures"), "scheduled_departure")
     flights.track_punctuality(landed, warehouse).awaitTermination()
-    assert len(warehouse.table(flights.DAILY_PUNCTUALITY).batches()) == 3
+    assert warehouse.table(flights.DAILY_PUNCTUALITY).log.count() == 3
