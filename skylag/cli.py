@@ -3,16 +3,22 @@
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylag import schemas
-from skylag.jobs import collect, explore, ingest, monitor, predict, train, training_table
-from skylag.operators.coverage import JOB_WINDOWS, WHOLE_FEED
+from skylag.jobs import collect, explore, ingest, merge, monitor, predict, train, training_table
+from skylag.models.boosting import Budget
+from skylag.models.bundles import trained_on
+from skylag.models.classifier import ROUTINE_BUDGET
+from skylag.models.search import DEFAULT_SEARCH, SearchSize
+from skylag.operators.coverage import BACKFILL, DAILY_LOAD, JOB_WINDOWS, SCORING, WHOLE_FEED
 from skylag.operators.monitoring import DEFAULT_RULE, QualityRule
 from skylag.operators.movements import analysis_flights
+from skylag.operators.outcomes import final_cases
 from skylag.operators.traffic import EXTRACT_ROWS, latest_flights
 from skylag.plans.catalog import named_queries
 from skylag.runtime import build_session
@@ -20,10 +26,21 @@ from skylag.sources import extract
 from skylag.sources.airlines import read_airlines
 from skylag.sources.feeds import HttpSource
 from skylag.sources.inputs import read_parquet
-from skylag.sources.warehouse import DEPARTURES, PREDICTIONS, TRAINING, Warehouse
+from skylag.sources.warehouse import TRAINING, Warehouse
+from skylag.streaming import boards, cycle, flights, quality, scoring
+from skylag.streaming.landing import Landing
 
 _WINDOWS = {**JOB_WINDOWS, "all": WHOLE_FEED}
 
+# The streams that need no model, with the landing folders that each one reads.
+_STREAMS = {
+    "boards": (boards.mirror_boards, ["replies"]),
+    "revisions": (boards.track_revisions, ["replies"]),
+    "punctuality": (flights.track_punctuality, ["departures"]),
+    "links": (flights.track_links, ["departures", "arrivals"]),
+    "quality": (quality.track_confusion, ["predictions", "departures"]),
+}
+
 _OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the stored tables, models and reports"},
     "run-date": {"required": True, "type": date.fromisoformat, "help": "yyyy-mm-dd"},
@@ -35,6 +52,17 @@ _OPTIONS = {
     "replies": {"help": "Parquet table of replies (default: those landed by fetch)"},
     "training-rows": {"help": "Parquet table of training rows (default: the training table)"},
     "tuned-in": {"help": "report folder of a run whose best settings to reuse (default: search)"},
+    "search-trees": {"type": int, "default": DEFAULT_SEARCH.trees, "help": "per fit of the search"},
+    "max-bins": {"type": int, "help": "thresholds to try per feature (default: every value)"},
+    "max-trees": {"type": int, "default": ROUTINE_BUDGET.max_trees},
+    "patience": {"type": int, "default": ROUTINE_BUDGET.patience, "help": "in trees"},
+    "tolerance": {"type": float, "default": ROUTINE_BUDGET.tolerance, "help": "AUC gain to ignore"},
+    "view": {"default": training_table.TRAINING_VIEW, "help": "name of the training view"},
+    "job": {"required": True, "choices": _STREAMS},
+    "arrivals": {"help": "folder in which arrivals land"},
+    "departures": {"help": "folder in which departures land"},
+    "predictions": {"help": "folder in which predictions land"},
+    "every": {"help": 'how often to poll, such as "1 hour" (default: end when caught up)'},
     "since": {"type": date.fromisoformat, "help": "first date to update (default: all)"},
     "bundle": {"help": "name of a saved bundle (default: the newest)"},
     "days": {"nargs": "+", "type": date.fromisoformat, "help": "dates to update (default: all)"},
@@ -49,6 +77,9 @@ _OPTIONS = {
     "data": {"required": True, "help": "folder of the input tables"},
     "output": {"help": "new Parquet folder for the result (default: show the first rows)"},
 }
+_BUDGET_OPTIONS = ("max-trees", "patience", "tolerance")
+_RULE_OPTIONS = ("window-days", "baseline", "allowance")
+_SEARCH_OPTIONS = ("tuned-in", "search-trees", "max-bins")
 
 Command = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -62,9 +93,30 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _replies(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    path = args.replies or warehouse.path_of(collect.LANDING)
-    return read_parquet(warehouse.spark, path, schemas.BOARD_REPLIES)
+def _replies(warehouse: Warehouse, args: Namespace, days: Collection[date] | None) -> DataFrame:
+    """The replies for the board dates `days`, or for all."""
+    if not args.replies:
+        return collect.landed_replies(warehouse, days)
+    replies = read_parquet(warehouse.spark, args.replies, schemas.BOARD_REPLIES)
+    return replies.where(F.col("request_date").isin(*days)) if days else replies
+
+
+def _landing(warehouse: Warehouse, args: Namespace, name: str) -> Landing:
+    if not getattr(args, name) and name != "replies":
+        raise SystemExit(f"this stream needs --{name}")
+    return Landing(getattr(args, name) or warehouse.path_of(collect.LANDING))
+
+
+def _bundle(warehouse: Warehouse, args: Namespace) -> str:
+    return args.bundle or train.bundle_store(warehouse).newest()
+
+
+def _budget(args: Namespace) -> Budget:
+    return Budget(args.max_trees, args.patience, args.tolerance)
+
+
+def _rule(args: Namespace) -> QualityRule:
+    return QualityRule(args.window_days, args.baseline, args.allowance)
 
 
 @_command("fetch", "warehouse", "feeds", "run-date", "window", "pause", "connections")
@@ -81,7 +133,8 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the 91 days before the run date into the flight tables."""
     warehouse = Warehouse(spark, args.warehouse)
-    ingest.backfill(_replies(warehouse, args), args.run_date, warehouse)
+    replies = _replies(warehouse, args, BACKFILL.days([args.run_date]))
+    ingest.backfill(replies, args.run_date, warehouse)
 
 
 @_command("load-day", "warehouse", "feeds", "run-date", "replies")
@@ -89,15 +142,33 @@ def _load_day(spark: SparkSession, args: Namespace) -> None:
     """Append the day before the run date to the flight tables."""
     warehouse = Warehouse(spark, args.warehouse)
     feeds = read_parquet(spark, args.feeds, schemas.FEEDS)
-    ingest.load_day(_replies(warehouse, args), args.run_date, warehouse, feeds)
+    replies = _replies(warehouse, args, DAILY_LOAD.days([args.run_date]))
+    ingest.load_day(replies, args.run_date, warehouse, feeds)
 
 
-@_command("replace-days", "warehouse", "feeds", "replies")
+@_command("replace-days", "warehouse", "feeds", "replies", "days")
 def _replace_days(spark: SparkSession, args: Namespace) -> None:
     """Let refetched boards replace the stored days that they cover."""
     warehouse = Warehouse(spark, args.warehouse)
     feeds = read_parquet(spark, args.feeds, schemas.FEEDS)
-    ingest.replace_fresh_slices(feeds, _replies(warehouse, args), warehouse)
+    ingest.replace_fresh_slices(feeds, _replies(warehouse, args, args.days), warehouse)
+
+
+@_command("validate", "warehouse", "replies", "days")
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine the replies that cannot be loaded, and show how many got each verdict."""
+    warehouse = Warehouse(spark, args.warehouse)
+    verdicts = collect.validate_replies(_replies(warehouse, args, args.days), warehouse)
+    verdicts.groupBy("verdict").count().show()
+
+
+@_command("merge", "warehouse", "replies", "days")
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge replies into the table of one row per flight, which starts from the flight tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.table(merge.CURRENT_FLIGHTS).log.count():
+        merge.start_current_flights(warehouse.movements(), warehouse)
+    merge.merge_days(_replies(warehouse, args, args.days), warehouse)
 
 
 @_command("update-dashboard", "warehouse", "days")
@@ -121,47 +192,110 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
     explore.study_extract(lines, Warehouse(spark, args.warehouse)).show()
 
 
-@_command("refresh-training", "warehouse", "airlines")
+@_command("publish-training", "warehouse", "airlines", "run-date", "replies", "view")
+def _publish_training(spark: SparkSession, args: Namespace) -> None:
+    """Start a warehouse: backfill it, derive the training table and publish that by name."""
+    warehouse, airlines = Warehouse(spark, args.warehouse), read_airlines(spark, args.airlines)
+    replies = _replies(warehouse, args, BACKFILL.days([args.run_date]))
+    training_table.publish_from_boards(replies, airlines, args.run_date, warehouse, args.view)
+
+
+@_command("refresh-training", "warehouse", "airlines", "view")
 def _refresh_training(spark: SparkSession, args: Namespace) -> None:
-    """Bring the training table in step with the flight tables."""
-    training_table.refresh(read_airlines(spark, args.airlines), Warehouse(spark, args.warehouse))
+    """Bring the training table in step with the flight tables, and publish it by name."""
+    warehouse = Warehouse(spark, args.warehouse)
+    training_table.refresh(read_airlines(spark, args.airlines), warehouse)
+    warehouse.publish(args.view, TRAINING)
 
 
-@_command("train", "warehouse", "run-date", "training-rows", "tuned-in")
+@_command("train", "warehouse", "run-date", "view", "training-rows", *_SEARCH_OPTIONS)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Tune and train the classifier, save it, and print the bundle's name."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.training_rows:
         rows = spark.read.parquet(args.training_rows)
     else:
-        rows = training_table.numbered_rows(warehouse)
+        rows = training_table.numbered_rows(warehouse, args.view)
     tuned = train.load_best_settings(spark, args.tuned_in) if args.tuned_in else None
-    print(train.train(rows, args.run_date, warehouse, tuned=tuned).bundle_name)
+    size = SearchSize(trees=args.search_trees, max_bins=args.max_bins)
+    print(train.train(rows, args.run_date, warehouse, size, tuned=tuned).bundle_name)
+
 
+@_command("train-first", "warehouse", "run-date", "view", *_BUDGET_OPTIONS)
+def _train_first(spark: SparkSession, args: Namespace) -> None:
+    """Train without tuning on a published training view, and print the bundle's name."""
+    warehouse, budget = Warehouse(spark, args.warehouse), _budget(args)
+    print(train.train_first_model(args.run_date, warehouse, args.view, budget=budget).bundle_name)
 
-@_command("retrain", "warehouse", "cutoff")
+
+@_command("retrain", "warehouse", "cutoff", *_BUDGET_OPTIONS)
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Train without tuning on the departures before a cut-off, and print the bundle's name."""
     warehouse = Warehouse(spark, args.warehouse)
-    print(train.retrain(warehouse.table(TRAINING).read(), args.cutoff, warehouse).bundle_name)
+    history = warehouse.table(TRAINING).read()
+    print(train.retrain(history, args.cutoff, warehouse, budget=_budget(args)).bundle_name)
+
+
+@_command("retrain-on-drift", "warehouse", "bundle", *_RULE_OPTIONS, *_BUDGET_OPTIONS)
+def _retrain_on_drift(spark: SparkSession, args: Namespace) -> None:
+    """Judge a bundle on the days since it was trained, and retrain after every alarm."""
+    warehouse = Warehouse(spark, args.warehouse)
+    name, history = _bundle(warehouse, args), warehouse.table(TRAINING).read()
+    since = trained_on(name)
+    cases = final_cases(*monitor.stored_evidence(warehouse, since))
+    own_cases = cases.where(F.col("prediction_date").cast("date") >= since)
+    learned = history.where(F.col("scheduled_departure").cast("date") < since)
+    model = monitor.ModelInService(own_cases, learned, name, since)
+    days = monitor.retrain_while_degrading(model, history, warehouse, _rule(args), _budget(args))
+    days.orderBy("flight_date", ascending=False).show()
 
 
 @_command("predict", "warehouse", "airlines", "run-time", "bundle", "replies")
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Score the coming week's departures and append the run to the predictions table."""
     warehouse = Warehouse(spark, args.warehouse)
-    bundle = args.bundle or train.bundle_store(warehouse).newest()
-    predict.predict(_replies(warehouse, args), args.airlines, args.run_time, bundle, warehouse)
+    replies = _replies(warehouse, args, SCORING.days([args.run_time.date()]))
+    predict.predict(replies, args.airlines, args.run_time, _bundle(warehouse, args), warehouse)
 
 
-@_command("monitor", "warehouse", "since", "window-days", "baseline", "allowance")
+@_command("monitor", "warehouse", "since", *_RULE_OPTIONS)
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Update the model quality table and show its latest days."""
+    warehouse, rule = Warehouse(spark, args.warehouse), _rule(args)
+    evidence = monitor.stored_evidence(warehouse, args.since and rule.window_start(args.since))
+    updated = monitor.track_quality(*evidence, warehouse, rule, args.since)
+    updated.orderBy("flight_date", ascending=False).show()
+
+
+@_command("calibrate", "warehouse", "since")
+def _calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Store and show the table that turns each model's scores into probabilities."""
+    warehouse = Warehouse(spark, args.warehouse)
+    monitor.calibrate(*monitor.stored_evidence(warehouse, args.since), warehouse).show()
+
+
+@_command("stream", "warehouse", "job", "replies", "arrivals", "departures", "predictions", "every")
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep one table current with the files that land."""
+    warehouse, (job, inputs) = Warehouse(spark, args.warehouse), _STREAMS[args.job]
+    landings = (_landing(warehouse, args, name) for name in inputs)
+    job(*landings, warehouse, every=args.every).awaitTermination()
+
+
+@_command("score-nightly", "warehouse", "airlines", "bundle", "replies", "every")
+def _score_nightly(spark: SparkSession, args: Namespace) -> None:
+    """Make a scoring round for every night on which replies land."""
+    warehouse = Warehouse(spark, args.warehouse)
+    replies, name = _landing(warehouse, args, "replies"), _bundle(warehouse, args)
+    scoring.score_nightly(replies, args.airlines, name, warehouse, args.every).awaitTermination()
+
+
+@_command("run-nights", "warehouse", "airlines", "bundle", "replies", "every")
+def _run_nights(spark: SparkSession, args: Namespace) -> None:
+    """Validate, merge, score and judge for every night on which replies land."""
     warehouse = Warehouse(spark, args.warehouse)
-    predictions, departures = (warehouse.table(spec).read() for spec in (PREDICTIONS, DEPARTURES))
-    rule = QualityRule(args.window_days, args.baseline, args.allowance)
-    quality = monitor.track_quality(predictions, departures, warehouse, rule, args.since)
-    quality.orderBy("flight_date", ascending=False).show()
+    replies, name = _landing(warehouse, args, "replies"), _bundle(warehouse, args)
+    cycle.run_nights(replies, args.airlines, name, warehouse, args.every).awaitTermination()
 
 
 @_command("query", "name", "data", "output")

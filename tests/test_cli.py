@@ -1,12 +1,19 @@
 import logging
+import re
+from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
-from skylag import cli
+from skylag import cli, schemas
+from skylag.jobs import collect, ingest, monitor, predict
 from skylag.jobs.explore import AIRLINE_PERFORMANCE
+from skylag.jobs.merge import CURRENT_FLIGHTS
 from skylag.jobs.monitor import MODEL_QUALITY
+from skylag.jobs.train import bundle_store
 from skylag.sources.warehouse import DEPARTURES, PREDICTIONS
-from tests.support import reported_table, tuples
+from skylag.streaming.boards import FLIGHT_REVISIONS
+from tests.support import DAY, entry, frame, reply, reported_table, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -21,13 +28,20 @@ def test_commands_carry_a_warehouse_from_backfill_to_monitoring(small_dir, tmp_p
     airlines.write_text("icao,iata,airline_name,aircrafts\nAAA,AA,Test Air,3\n")
     replies = f"--replies={small_dir}/board_replies.parquet"
     feeds = f"--feeds={small_dir}/feeds.parquet"
+    fleet = f"--airlines={airlines}"
     commands = [
         ["backfill", replies, "--run-date=2024-04-19"],
-        ["refresh-training", f"--airlines={airlines}"],
-        ["retrain", "--cutoff=2024-04-19"],
-        ["predict", replies, f"--airlines={airlines}", "--run-time=2024-04-20T23:59:59"],
+        ["refresh-training", fleet],
+        ["publish-training", replies, fleet, "--run-date=2024-04-19", "--view=v"],
+        ["train-first", "--run-date=2024-04-18", "--view=v", "--max-trees=2"],
+        ["retrain", "--cutoff=2024-04-19", "--patience=1"],
+        ["predict", replies, fleet, "--run-time=2024-04-20T23:59:59"],
         ["load-day", replies, feeds, "--run-date=2024-04-22"],
         ["monitor"],
+        ["calibrate"],
+        ["retrain-on-drift", "--window-days=1", "--baseline=2", "--max-trees=1"],
+        ["validate", replies, "--days", "2024-04-21"],
+        ["merge", replies, "--days", "2024-04-25"],
         ["replace-days", replies, feeds],
         ["update-dashboard", "--days", "2024-04-21"],
         ["export", extract, "--rows=500"],
@@ -36,6 +50,9 @@ def test_commands_carry_a_warehouse_from_backfill_to_monitoring(small_dir, tmp_p
     for command in commands:
         cli.main([*command, f"--warehouse={warehouse.root}"])
 
+    assert bundle_store(warehouse).names() == ["20240418-001", "20240419-001", "20240422-001"]
+    assert str(max(warehouse.table(CURRENT_FLIGHTS).days())) == "2024-04-25"
+    assert not reported_table(warehouse, "calibrate", "levels").isEmpty()
     runs = warehouse.table(PREDICTIONS).read().select("prediction_date").distinct()
     assert tuples(runs) == [("2024-04-20 23:59:59",)]
     for table in map(warehouse.table, (MODEL_QUALITY, AIRLINE_PERFORMANCE)):
@@ -47,6 +64,48 @@ def test_commands_carry_a_warehouse_from_backfill_to_monitoring(small_dir, tmp_p
         assert not reported_table(warehouse, "study_extract", name).isEmpty()
 
 
+def days_opened(rows):
+    return sorted({re.search(r"day=([\d-]+)", path)[1] for path in rows.inputFiles()})
+
+
+@pytest.fixture
+def fetched(spark, warehouse):
+    """The path of a feeds table, whose boards of 106 dates have landed in the warehouse."""
+    feeds = frame(spark, schemas.FEEDS, [{"feed_id": 1}], hub="HUB", base_url="https://a.example")
+    body = reply(1, [entry()])["body"]
+    collect.fetch_boards(feeds, DAY, lambda request: (200, body), warehouse, pause_seconds=0)
+    feeds.write.parquet(path := warehouse.path_of("feeds"))
+    return path
+
+
+def test_nightly_commands_open_only_their_own_days(spark, warehouse, fetched):
+    for spec in (PREDICTIONS, DEPARTURES):
+        dates = [datetime(2024, month, day) for month in (1, 2, 3) for day in (1, 20)]
+        rows = [{"prediction_date": str(day), "scheduled_departure": day} for day in dates]
+        warehouse.table(spec).append(frame(spark, spec.schema, rows))
+
+    def inputs(module, job, *command):
+        with patch.object(module, job) as called:
+            cli.main([*command, f"--warehouse={warehouse.root}"])
+        return called.call_args.args
+
+    replies, *_ = inputs(ingest, "load_day", "load-day", f"--feeds={fetched}", f"--run-date={DAY}")
+    assert days_opened(replies) == ["2024-01-07"]
+    unused = ["--airlines=a", "--bundle=b"]
+    replies, *_ = inputs(predict, "predict", "predict", *unused, f"--run-time={DAY}")
+    assert days_opened(replies) == [f"2024-01-{day:02}" for day in range(1, 16)]
+    log, departures, *_ = inputs(monitor, "track_quality", "monitor", "--since=2024-03-05")
+    assert days_opened(log) == ["2024-02-20", "2024-03-01", "2024-03-20"]
+    assert days_opened(departures) == ["2024-03-01", "2024-03-20"]
+
+
+def test_a_stream_follows_what_fetch_has_landed(warehouse, fetched):
+    cli.main(["stream", "--job=revisions", f"--warehouse={warehouse.root}"])
+    assert tuples(warehouse.table(FLIGHT_REVISIONS).read(), "replies") == [(106,)] * 4
+    with pytest.raises(SystemExit, match="needs --departures"):
+        cli.main(["stream", "--job=links", f"--warehouse={warehouse.root}"])
+
+
 def test_a_named_query_can_be_written_out(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["query", "--name=null_profile", f"--data={small_dir}", f"--output={output}"])
