@@ -4,10 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from skylag.jobs.explore import explain_delays
 from skylag.models import additive
-from skylag.plans import exploration
+from skylag.plans import common, exploration
 from skylag.plans.exploration_sql import TYPICAL_FLIGHTS
-from tests.support import sql
+from tests.support import reported_figures, sql
 
 CELL = ["arrival", "cargo", "scheduled_weekday", "scheduled_hour"]
 MODELS = {
@@ -55,6 +56,18 @@ def test_fit_lies_between_straight_lines_and_free_levels(spark, medium_dir, flig
     assert free <= loss(model, rows[response], rows["fitted"]) < straight
 
 
+def test_the_reported_explained_share_holds_for_flights(spark, medium_dir, flights, warehouse):
+    fits = explain_delays(common.flights(spark, medium_dir), warehouse.reports("explain"))
+    for fit, figure in zip(fits, ("deviance_explained", "variance_explained"), strict=True):
+        model = fit.family.name
+        rows = flights.merge(fit.cells.assign(fitted=fit.fitted), on=CELL)
+        y = rows[MODELS[model][1]]
+        explained = 1 - loss(model, y, rows["fitted"]) / loss(model, y, y.mean())
+        reported = reported_figures(warehouse, "explain", f"{model}_model")
+        assert reported[figure] == pytest.approx(explained)
+        assert explained > 0
+
+
 def test_effects_are_centred_and_agree_with_free_levels(spark, medium_dir, flights):
     effects = exploration.additive_effects(spark, medium_dir).toPandas()
     for model, of_model in effects.groupby("model"):
