@@ -39,12 +39,8 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> Data
     text get their ids. Rows are encoded independently, so repeated rows stay and ids play no part.
     """
     spec = _share_byte_level(docs.sparkSession, tokenizer_path)
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        ids, offsets = _trie_encoder(spec.value).encode(texts)
-        return pa.ListArray.from_arrays(offsets, ids)
-
-    return docs.withColumn("ids", map_texts(text_col, encode_texts, "array<int>"))
+    ids = map_texts(text_col, lambda texts: _id_lists(spec.value, texts), "array<int>")
+    return docs.withColumn("ids", ids)
 
 
 def decode(rows: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
@@ -55,19 +51,43 @@ def decode(rows: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFr
     spec = _share_byte_level(rows.sparkSession, tokenizer_path)
 
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = _spellings(spec.value)
         for id_lists in batches:
-            offsets = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-            for first, end in spans(offsets, _IDS_PER_SLICE):
-                ids = id_lists[first:end].flatten().fill_null(-1).to_numpy()
-                known = (ids >= 0) & (ids < len(spellings))
-                data, starts = flat_bytes(spellings.take(np.where(known, ids, len(spellings) - 1)))
-                texts = np.split(data, starts[offsets[first + 1 : end] - offsets[first]])
-                yield pa.array([str(text.data, "utf-8", "replace") for text in texts], pa.string())
+            for first, end in spans(_list_offsets(id_lists), _IDS_PER_SLICE):
+                yield _texts(spec.value, id_lists[first:end])
 
     return rows.withColumn("decoded", F.arrow_udf(decode_ids, "string")(ids_col))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
+    """Add the columns of `encode` and then `decode`, with one Python worker per task, not two."""
+    spec = _share_byte_level(docs.sparkSession, tokenizer_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _id_lists(spec.value, texts)
+        return pa.StructArray.from_arrays([ids, _texts(spec.value, ids)], ["ids", "decoded"])
+
+    both = map_texts(text_col, there_and_back, "struct<ids: array<int>, decoded: string>")
+    parts = {name: F.col("ids")[name] for name in ("ids", "decoded")}
+    return docs.withColumn("ids", both).withColumns(parts)
+
+
+def _id_lists(content: str, texts: pa.Array) -> pa.Array:
+    ids, offsets = _trie_encoder(content).encode(texts)
+    return pa.ListArray.from_arrays(offsets, ids)
+
+
+def _texts(content: str, id_lists: pa.Array) -> pa.Array:
+    spellings, ids = _spellings(content), id_lists.flatten().fill_null(-1).to_numpy()
+    known = (ids >= 0) & (ids < len(spellings))
+    data, starts = flat_bytes(spellings.take(np.where(known, ids, len(spellings) - 1)))
+    texts = np.split(data, starts[_list_offsets(id_lists)[1:-1]])
+    return pa.array([str(text.data, "utf-8", "replace") for text in texts], pa.string())
+
+
+def _list_offsets(id_lists: pa.Array) -> np.ndarray:
+    return offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
+
+
 @dataclass(slots=True)
 class TrieNode:
     """A node of a trie whose unbranched paths are merged into one `label`."""

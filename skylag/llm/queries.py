@@ -59,7 +59,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again; digests of the ids and of the decoded text."""
     path, docs = tokenizer_file(BYTE_TOKENIZER), read_table(spark, data_dir, "documents")
-    return bpe.decode(bpe.encode(docs, path), path).select(
+    return bpe.round_trip(docs, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
