@@ -23,7 +23,7 @@ from skylag.llm.toxicity import EXCEPTIONS, Lexicon, weight_density
 from skylag.runtime import ship_package
 
 _WORD_USES = pa.schema({"word": pa.string(), "after": pa.string(), "clean": pa.int64()})
-_NEWTON_STEPS = 100
+_NEWTON_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -59,14 +59,15 @@ def fit_lexicon(
     ship_package(docs.sparkSession)
     sample = labelled_sample(docs, labels, label_col, settings.max_rows, id_col, text_col)
     sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
-    has_both = sizes.get(True) and sizes.get(False)
-    weights = _telling_terms(sample, sizes[True] / sum(sizes.values()), settings) if has_both else {}
+    weights = {}
+    if sizes.get(True) and sizes.get(False):
+        weights = _telling_terms(sample, sizes[True] / sum(sizes.values()), settings)
     unscaled = Lexicon(weights, exceptions=exceptions)
     if not weights:
         return unscaled
     density = F.round(weight_density(docs.sparkSession, unscaled, "text"), 3)
-    counts = sorted(sample.select(density.alias("x"), "label").groupBy("x", "label").count().collect())
-    bias, scale = _logistic_curve(*np.array(counts).T, settings.miss_cost)
+    counts = sample.withColumn("density", density).groupBy("density", "label").count()
+    bias, scale = _logistic_curve(*np.array(sorted(counts.collect())).T, settings.miss_cost)
     return Lexicon({term: scale * weight for term, weight in weights.items()}, bias, exceptions)
 
 
@@ -144,8 +145,13 @@ def _logistic_curve(
     targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
     costs = counts * np.where(labels, miss_cost, 1)
     design, fitted = np.stack([np.ones(len(densities)), densities]), np.zeros(2)
+
+    def loss(curve: np.ndarray) -> float:
+        return costs @ (np.logaddexp(0, curve @ design) - targets * (curve @ design))
+
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(fitted @ design)
         curvature = design * (costs * chances * (1 - chances)) @ design.T + 1e-6 * np.eye(2)
-        fitted -= np.linalg.solve(curvature, design @ (costs * (chances - targets))) / 2
+        step = np.linalg.solve(curvature, design @ (costs * (chances - targets)))
+        fitted = min((fitted - step / 2**halvings for halvings in range(10)), key=loss)
     return fitted.tolist()
