@@ -16,6 +16,7 @@ from skylag.llm.packing_plan import Pattern, plan_sequences
 from skylag.llm.rows import ROW, nest, unnest
 from skylag.llm.tokenizing import PACKED_ID, with_packed_ids
 from skylag.operators.joins import broadcast_up_to, never_broadcast
+from skylag.operators.running import running_totals
 from skylag.runtime import local_frame, materialize
 
 WINDOW = 2048
@@ -78,8 +79,9 @@ def pack_pieces(
     slots = list(_slots(plan_sequences(histogram, window, depth, classes)))
     slot_table = broadcast_up_to(local_frame(pieces.sparkSession, slots, _SLOTS), len(slots))
 
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    bases = counts.select("length", "lane", earlier.alias("base"))
+    bases = running_totals(counts, ["length"], "lane", ["count"]).select(
+        "length", "lane", (F.col("count_so_far") - F.col("count")).alias("base")
+    )
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("tie")) - 1
     placed = (
         rows.join(never_broadcast(bases), ["length", "lane"])
