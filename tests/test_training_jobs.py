@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.jobs import train, training_table
+from skylag.models import search
 from skylag.models.boosting import Budget
 from skylag.models.bundles import PIECES, IncompleteBundle
 from skylag.models.importance import shuffled_features
@@ -149,7 +150,24 @@ def test_the_baseline_reports_its_trees_and_test_auc(spark, small_dir, warehouse
     }
 
 
-def test_the_named_search_lets_low_learning_rates_compete(spark, untidy_dir):
+_FULL_SEARCHES = {}
+
+
+@pytest.fixture
+def search_once(monkeypatch):
+    """Two named queries make the same full search of the untidy rows; the second reuses it."""
+    random_search = search.random_search
+
+    def remembered(rows, size, seed):
+        key = tuple(tuples(rows, "row_id")), size, seed
+        if key not in _FULL_SEARCHES:
+            _FULL_SEARCHES[key] = random_search(rows, size, seed)
+        return _FULL_SEARCHES[key]
+
+    monkeypatch.setattr(search, "random_search", remembered)
+
+
+def test_the_named_search_lets_low_learning_rates_compete(spark, untidy_dir, search_once):
     ranking = modelling.tune_random_search(spark, untidy_dir).toPandas()
     assert list(ranking["draw"]) == list(range(1, 26))
     assert list(ranking["mean_auc"]) == pytest.approx([np.mean(f) for f in ranking["fold_auc"]])
@@ -166,7 +184,7 @@ def test_training_refuses_a_table_with_other_columns(spark, small_dir, warehouse
 
 
 @pytest.mark.parametrize("query", [modelling.fit_baseline_model, modelling.train_delay_model])
-def test_named_fits_beat_chance_on_held_out_untidy_rows(spark, untidy_dir, query):
+def test_named_fits_beat_chance_on_held_out_untidy_rows(spark, untidy_dir, search_once, query):
     scored = query(spark, untidy_dir).toPandas()
     assert len(scored) == len(sql(untidy_dir, CLEAN_ROWS))
     assert auc_of(scored[scored["split"] == "test"]) > 0.65
