@@ -57,5 +57,7 @@ def map_texts(column: str, function: Callable[[pa.Array], pa.Array], result_type
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, text_slices(texts))
+        # The worker outlives the task, and Arrow's allocator would hold on to what it has freed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(by_slice, result_type)(text_of(column))

@@ -112,7 +112,8 @@ def group_fingerprints(
     marked = materialize(marked.select("doc_id", "fingerprint"))
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = _links(distinct.select("fingerprint").dropna(), max_distance, tile_entries)
-    components = connected_components(links).toDF("fingerprint", "component")
+    # Without this checkpoint, each task would keep two Python workers busy, and their memory.
+    components = connected_components(materialize(links)).toDF("fingerprint", "component")
     members = materialize(
         distinct.join(never_broadcast(components), "fingerprint", "left").withColumn(
             "component", F.coalesce("component", "fingerprint")
