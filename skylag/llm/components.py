@@ -66,8 +66,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         # Bringing together the links of randomly preferred ends shortens every chain by a constant
         # factor. Ranges, unlike hashes, still split the links of a node that has very many.
         ends = [F.xxhash64(F.lit(level), end) for end in overlaps.columns]
-        tasks = -(-remaining // links_per_task)
-        links = overlaps.distinct().repartitionByRange(tasks, F.least(*ends), F.greatest(*ends))
+        tasks, order = -(-remaining // links_per_task), (F.least(*ends), F.greatest(*ends))
+        links = overlaps.distinct().repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 def _local_stars(links: DataFrame, batch_links: int) -> DataFrame:
