@@ -1,16 +1,17 @@
 """Removing lines that many documents share, with DataFrame functions only.
 
-Only hashes and positions of lines are shuffled to find them; a text moves only once.
+Only hashes and positions of lines are shuffled to find them; a text moves at most once. Counts are
+aggregated before they are shuffled, and the rows of a very common line or document stay in place.
 """
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.llm.rows import ROW, nest, unnest
-from skylag.operators.joins import never_broadcast
-from skylag.runtime import materialize, shuffle_partitions
+from skylag.operators.joins import lookup
+from skylag.runtime import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -43,11 +44,11 @@ def drop_common_lines(
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
 
     hashed = materialize(_hashed_lines(rows.select("doc", F.posexplode(lines)), min_length))
-    common = hashed.join(never_broadcast(_keepers(hashed, min_documents)), ["key", "lane"])
+    common = lookup(hashed, _keepers(hashed, min_documents), ["key"], "inner")
     doomed = common.where(~F.col("doc.id").eqNullSafe(F.col("keeper")))
     per_doc = doomed.groupBy("doc").agg(F.collect_set("pos").alias("dropped"))
 
-    marked = rows.join(never_broadcast(per_doc), "doc", "left").withColumn("lines", lines)
+    marked = lookup(rows, per_doc, ["doc"]).withColumn("lines", lines)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rebuilt = F.array_join(F.transform(kept, lambda pos: F.col("lines")[pos]), "\n")
     new_text = F.when(F.col("dropped").isNull(), text).otherwise(rebuilt)
@@ -66,27 +67,15 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def _hashed_lines(lines: DataFrame, min_length: int) -> DataFrame:
-    """Per line that is long enough: a 128-bit hash of its key, and its document's lane.
-
-    Lanes spread a line that is in a third of all documents over all partitions.
-    """
+    """The document and position of each line that is long enough, and a 128-bit hash of its key."""
     long_enough = F.char_length(F.btrim("col", F.lit(WHITE_SPACE))) >= min_length
-    lanes = shuffle_partitions(lines.sparkSession)
-    return lines.where(long_enough).select(
-        "doc",
-        "pos",
-        F.unhex(F.md5(line_key(F.col("col")))).alias("key"),
-        F.pmod(F.xxhash64("doc.id"), F.lit(lanes)).cast("int").alias("lane"),
-    )
+    key = F.unhex(F.md5(line_key(F.col("col"))))
+    return lines.where(long_enough).select("doc", "pos", key.alias("key"))
 
 
 def _keepers(hashed: DataFrame, min_documents: int) -> DataFrame:
-    """For each common key, once per lane that has it: the id of the document that keeps it."""
-    per_lane = hashed.groupBy("key", "lane").agg(
+    """Each common key with the id of the document that keeps it."""
+    counted = hashed.groupBy("key").agg(
         F.count_distinct(F.struct("doc.id")).alias("documents"), F.max("doc.id").alias("keeper")
     )
-    all_lanes = Window.partitionBy("key")
-    totals = per_lane.withColumns(
-        {"documents": F.sum("documents").over(all_lanes), "keeper": F.max("keeper").over(all_lanes)}
-    )
-    return totals.where(F.col("documents") >= min_documents).drop("documents")
+    return counted.where(F.col("documents") >= min_documents).drop("documents")

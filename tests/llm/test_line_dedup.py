@@ -50,6 +50,11 @@ def test_a_text_of_very_many_common_lines(spark):
     assert rows[0] == (0, "end", 100_001, 100_000)
 
 
+def test_a_very_common_line_in_a_very_common_row(spark):
+    rows = cleaned(spark, ["menu\nown"] * 1_000 + ["menu", "menu"], ids=[0] * 1_000 + [1, 2])
+    assert rows == [(0, "own", 2, 1)] * 1_000 + [(1, "", 1, 1), (2, "menu", 1, 0)]
+
+
 def test_other_columns_are_kept_and_no_python_runs(spark):
     docs = documents(spark, AWKWARD_TEXTS * 5)
     result = drop_common_lines(drop_common_lines(docs))
