@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.llm.rows import ROW, nest, unnest
+from skylag.operators.joins import LIGHT_KEY_ROWS
+from skylag.runtime import materialize
 
 # The matrix is broadcast at 8 bytes a cell.
 MAX_MATRIX_CELLS = 1 << 22
@@ -31,21 +33,27 @@ def shuffle_into_shards(
     The row counts of the shards are at most one apart. The work is split into about `partitions`
     sources, and as many targets, each a range of one shard's slots. The result depends on the
     values of `keys`, `seed` and `partitions`, and not on row order or file layout, so a task that
-    is run again repeats itself. Null and repeated keys are allowed: such rows start in the same
-    source, and each gets a slot of its own. An empty table gives no rows.
+    is run again repeats itself. Rows with null or repeated keys each get a slot of their own. If
+    so many share a key that they crowd a source, they are spread by position, and then the layout
+    does matter. An empty table gives no rows.
     """
     if min(shards, partitions) < 1 or max(shards, partitions) * partitions > MAX_MATRIX_CELLS:
         raise ValueError(f"shards and partitions must give 1 to {MAX_MATRIX_CELLS} matrix cells")
     per_shard = max(partitions // shards, 1)
 
-    def lottery(purpose: str, *columns: str) -> Column:
+    def lottery(purpose: str, *columns: str | Column) -> Column:
         return F.xxhash64(F.lit(f"{purpose} {seed}"), *columns)
 
-    source = F.pmod(lottery("source", *keys), F.lit(partitions)).cast("int")
-    sourced = nest(rows, source=source, ticket=lottery("send", *keys))
-    source_sizes = np.zeros(partitions, np.int64)
-    for number, count in sourced.groupBy("source").count().collect():
-        source_sizes[number] = count
+    def source_by(*columns: str | Column) -> Column:
+        return F.pmod(lottery("source", *columns), F.lit(partitions)).cast("int")
+
+    sourced = nest(rows, source=source_by(*keys), ticket=lottery("send", *keys))
+    source_sizes = _sizes(sourced, partitions)
+    if crowded := np.flatnonzero(source_sizes > 2 * source_sizes.mean() + LIGHT_KEY_ROWS).tolist():
+        # Only positions tell copies apart. A checkpoint keeps them the same on every attempt.
+        anew = F.when(F.col("source").isin(crowded), source_by(F.monotonically_increasing_id()))
+        sourced = materialize(sourced.withColumn("source", anew.otherwise(F.col("source"))))
+        source_sizes = _sizes(sourced, partitions)
     target_sizes = _even_parts(_even_parts(source_sizes.sum(), shards), per_shard)
     matrix = communication_matrix(source_sizes, target_sizes.ravel(), np.random.default_rng(seed))
 
@@ -91,6 +99,11 @@ def _multivariate_hypergeometric(
     return held
 
 
+def _sizes(sourced: DataFrame, partitions: int) -> np.ndarray:
+    counted = dict(sourced.groupBy("source").count().collect())
+    return np.array([counted.get(source, 0) for source in range(partitions)])
+
+
 def _even_parts(totals: np.ndarray, parts: int) -> np.ndarray:
     """Each total split into `parts` numbers that are at most one apart, along a new last axis."""
     return (np.expand_dims(totals, -1) + np.arange(parts - 1, -1, -1)) // parts

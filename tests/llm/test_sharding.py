@@ -2,12 +2,13 @@
 
 import re
 from math import comb
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skylag.llm import queries
+from skylag.llm import queries, sharding
 from skylag.llm.sharding import communication_matrix, shuffle_into_shards
 from tests.llm.support import AWKWARD_TEXTS, assert_extra_columns_are_intact, documents, stored
 from tests.support import final_plan, tuples
@@ -64,6 +65,14 @@ def test_null_and_repeated_rows_and_clashing_names(spark):
     assert_extra_columns_are_intact(sharded)
 
 
+def test_a_key_with_a_third_of_the_rows_does_not_crowd_a_source(spark):
+    rows = spark.range(6_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    with patch.object(sharding, "communication_matrix", wraps=communication_matrix) as drawn:
+        assert_even_and_gapless(shuffle_into_shards(rows, 4, ["id"], partitions=20), 4, 6_000)
+    source_sizes, *_ = drawn.call_args.args
+    assert source_sizes.max() < 400
+
+
 def test_a_matrix_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="matrix cells"):
         shuffle_into_shards(spark.range(1), 100_000, ["id"])
