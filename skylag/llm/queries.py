@@ -19,7 +19,7 @@ from skylag.llm.simhash import simhash_groups
 from skylag.llm.tables import read_table, tokenizer_file
 from skylag.llm.token_files import read_token_files, write_token_files
 from skylag.llm.toxicity import Lexicon, score_toxicity
-from skylag.runtime import new_workspace
+from skylag.runtime import new_workspace, spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -58,7 +58,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again; digests of the ids and of the decoded text."""
-    path, docs = tokenizer_file(BYTE_TOKENIZER), read_table(spark, data_dir, "documents")
+    path, docs = tokenizer_file(BYTE_TOKENIZER), _texts_to_process(spark, data_dir)
     return bpe.round_trip(docs, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -69,24 +69,24 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return pack_pieces(checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
+    return pack_pieces(checksummed_pieces(_texts_to_process(spark, data_dir)).drop("ids"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, from a classifier that has not seen a third of the labels."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _texts_to_process(spark, data_dir)
     return _verdicts(score_quality(docs, quality_model(spark, data_dir)), QUALITY_HOLDOUT)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and its group of documents linked at four bits or fewer."""
-    groups = simhash_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash_groups(_texts_to_process(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a lexicon that has not seen a fifth of the labels."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _texts_to_process(spark, data_dir)
     return _verdicts(score_toxicity(docs, toxicity_lexicon(spark, data_dir)), TOXICITY_HOLDOUT)
 
 
@@ -121,6 +121,11 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
+def _texts_to_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt to all cores if their files have fewer splits than that."""
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
