@@ -16,7 +16,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -50,16 +50,7 @@ def simhash_groups(
     Null and wordless texts have fingerprint 0 and link like any other. `group_fingerprints` says
     how groups are formed and what becomes of null and repeated ids. Other columns are left out.
     """
-    ship_package(docs.sparkSession)
-
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        return pa.array([fingerprint(text, shingle_words) for text in encoded], pa.int64())
-
-    marked = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"),
-        map_texts(text_col, fingerprints, "long").alias("fingerprint"),
-    )
+    marked = _fingerprinted(docs, F.col(id_col).cast("long"), text_col, shingle_words)
     return group_fingerprints(marked, max_distance)
 
 
@@ -70,15 +61,32 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest id in each of `simhash_groups`.
+    """Keep exactly one row of each of `simhash_groups`, with all its columns.
 
-    Of several rows with a kept id, the one with the smallest text stays. Rows without an id go.
+    The smallest id wins, and rows without an id rank last. Rows with one id are each judged by
+    their own text, so the id may stay in several groups. Within a group, their content breaks the
+    tie, whatever the row order. An empty table gives no rows.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance, id_col, text_col)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = nest(docs, doc_id=F.col(id_col).cast("long"))
-    once = first_per_key(rows, ["doc_id"], [F.col(ROW)[text_col].asc_nulls_last()])
-    return unnest(once.join(never_broadcast(leaders.distinct()), "doc_id", "left_semi"))
+    doc_id = F.col(id_col).cast("long")
+    identity = F.struct(
+        doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text_col).alias("version")
+    )
+    members = _members(_fingerprinted(docs, identity, text_col, shingle_words), max_distance)
+    leaders = members.groupBy("component").agg(F.min("first_id").alias("doc"))
+    other_columns = F.col(ROW).dropFields(text_col).cast("string")
+    once = first_per_key(nest(docs, doc=identity), ["doc"], [other_columns])
+    return unnest(once.join(never_broadcast(leaders), "doc", "left_semi"))
+
+
+def _fingerprinted(docs: DataFrame, doc_id: Column, text_col: str, shingle_words: int) -> DataFrame:
+    ship_package(docs.sparkSession)
+
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([fingerprint(text, shingle_words) for text in encoded], pa.int64())
+
+    marks = map_texts(text_col, fingerprints, "long")
+    return docs.select(doc_id.alias("doc_id"), marks.alias("fingerprint"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -107,22 +115,24 @@ def group_fingerprints(
     a repeated id links nothing, and `component_id` is null for a group in which no row has an id.
     An empty table gives no rows.
     """
+    marked = materialize(marked.select("doc_id", "fingerprint"))
+    members = materialize(_members(marked, max_distance, tile_entries))
+    names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = lookup(members, names, ["component"]).select("fingerprint", "component_id")
+    grouped = lookup(marked, materialize(named), ["fingerprint"])
+    return grouped.select("doc_id", "fingerprint", "component_id")
+
+
+def _members(marked: DataFrame, max_distance: int, tile_entries: int = TILE_ENTRIES) -> DataFrame:
+    """Per distinct `fingerprint`: its smallest `doc_id` as `first_id`, and its `component`."""
     if not 0 <= max_distance <= 7:
         raise ValueError("max_distance must be from 0 to 7")
-    marked = materialize(marked.select("doc_id", "fingerprint"))
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = _links(distinct.select("fingerprint").dropna(), max_distance, tile_entries)
     # Without this checkpoint, each task would keep two Python workers busy, and their memory.
     components = connected_components(materialize(links)).toDF("fingerprint", "component")
-    members = materialize(
-        distinct.join(never_broadcast(components), "fingerprint", "left").withColumn(
-            "component", F.coalesce("component", "fingerprint")
-        )
-    )
-    names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup(members, names, ["component"]).select("fingerprint", "component_id")
-    grouped = lookup(marked, materialize(named), ["fingerprint"])
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    members = distinct.join(never_broadcast(components), "fingerprint", "left")
+    return members.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def anchors_near(words: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:

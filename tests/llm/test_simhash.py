@@ -100,10 +100,18 @@ def test_one_row_of_each_group_stays(spark):
     assert groups[:7] == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6), (6, 6)]
     assert groups[7:] == [(None, 6), (None, None)]
     kept = simhash.drop_near_duplicates(docs)
-    assert tuples(kept, "doc_id", "text") == [(1, long + " more"), (4, ""), (6, "own")]
+    expected = [(1, long + " more"), (4, ""), (6, "own"), (None, "no id")]
+    assert tuples(kept, "doc_id", "text") == expected
     assert_extra_columns_are_intact(kept)
 
 
+def test_a_repeated_id_neither_empties_a_group_nor_saves_a_duplicate(spark):
+    kept = [(1, "apples", "a"), (1, "pears", "a"), (5, "plums", "a")]
+    dropped = [(1, "pears", "b"), (2, "pears", "a"), (5, "apples", "a")]
+    docs = table(spark, "doc_id long, text string, source string", dropped + kept + kept)
+    assert tuples(simhash.drop_near_duplicates(docs)) == kept
+
+
 def test_the_query_agrees_with_brute_force(spark, small_dir):
     ids, texts = zip(*stored(small_dir, "documents", "doc_id", "text"), strict=True)
     fingerprints = list(map(plain_fingerprint, texts))
