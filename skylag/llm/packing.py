@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from skylag.llm.packing_plan import Pattern, plan_sequences
 from skylag.llm.rows import ROW, nest, unnest
 from skylag.llm.tokenizing import PACKED_ID, with_packed_ids
-from skylag.operators.joins import broadcast_up_to, never_broadcast
+from skylag.operators.joins import LIGHT_KEY_ROWS, broadcast_up_to, never_broadcast
 from skylag.operators.running import running_totals
 from skylag.runtime import local_frame, materialize
 
@@ -64,14 +64,12 @@ def pack_pieces(
 
     `pieces` needs `doc_id`, `start` and a `length` from 1 to `window`; other columns are carried
     along. `depth` and `classes` are those of `plan_sequences`. The pieces of one length are ranked
-    in up to `lanes` separate groups, so a length may be as common as it likes. The result does not
-    depend on row order. Repeated rows each get a place, and no pieces give no rows.
+    in up to `lanes` separate groups, so a length may be as common as it likes. Rows with null or
+    repeated ids each get a place. The result does not depend on row order, unless so many share an
+    id that they have to be spread by position. No pieces give no rows.
     """
-    tie = F.xxhash64("doc_id", "start")
-    rows = materialize(
-        nest(pieces, length=F.col("length").cast("long"), tie=tie, lane=F.pmod(tie, F.lit(lanes)))
-    )
-    counts = materialize(rows.groupBy("length", "lane").count())
+    nested = nest(pieces, length=F.col("length").cast("long"), tie=F.xxhash64("doc_id", "start"))
+    rows, counts = deal_into_lanes(nested, lanes)
     fitting = F.when(F.col("length").between(1, window), F.col("length"))
     histogram = dict(counts.groupBy(fitting).agg(F.sum("count")).collect())
     if None in histogram:
@@ -96,6 +94,21 @@ def pack_pieces(
     )
 
 
+def deal_into_lanes(rows: DataFrame, lanes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with a `lane` each, drawn by `tie`, and their `count` per `length` and lane."""
+    # Only positions tell repeats apart. The checkpoint keeps them the same on every attempt.
+    draws = {"lane": F.col("tie"), "spare_lane": F.xxhash64(F.monotonically_increasing_id())}
+    rows = materialize(rows.withColumns({n: F.pmod(by, F.lit(lanes)) for n, by in draws.items()}))
+    counts = materialize(rows.groupBy("length", "lane").count())
+    sizes = dict(counts.groupBy("lane").agg(F.sum("count")).collect())
+    most = 2 * sum(sizes.values()) / lanes + LIGHT_KEY_ROWS
+    if crowded := [lane for lane, size in sizes.items() if size > most]:
+        moved = F.when(F.col("lane").isin(crowded), F.col("spare_lane"))
+        rows = rows.withColumn("lane", moved.otherwise(F.col("lane")))
+        counts = materialize(rows.groupBy("length", "lane").count())
+    return rows.drop("spare_lane"), counts
+
+
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     """Per sequence of packed pieces: `n_tokens`, the pieces' `offsets`, and the padded `ids`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
