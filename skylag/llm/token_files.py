@@ -60,8 +60,13 @@ def write_token_files(
             encoder = library_encoder(spec.value)
             yield _write_part(chain([first], batches), root, encoder, end_id, dtype)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-    order = ("doc_id", F.xxhash64("text"))
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        text_of(text_col).alias("text"),
+        F.spark_partition_id().alias("origin"),
+    )
+    # A range cannot end between equal keys, so the repeats of a row are told apart by origin.
+    order = ("doc_id", F.xxhash64("text"), "origin")
     parts = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _PARTS)
     base = F.sum("n_tokens").over(Window.orderBy("position")) - F.col("n_tokens")
     parts.withColumn("base", base).write.parquet(folder.path_of(MANIFEST))

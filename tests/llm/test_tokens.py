@@ -149,6 +149,14 @@ def test_token_files_hold_all_ids_in_id_order(spark, tmp_path, as_if_large, end_
     assert np.concatenate(parts).tolist() == [token for ids in tokens for token in ids]
 
 
+def test_the_repeats_of_one_row_are_written_by_several_tasks(spark, tmp_path, as_if_large):
+    docs = spark.range(0, 600, 1, 6).selectExpr("7 AS doc_id", "'a b' AS text")
+    write_token_files(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2)
+    assert max(len(np.fromfile(path, "<i8")) for path in tmp_path.glob("*.docs")) <= 300
+    found = tuples(read_token_files(spark, str(tmp_path)), "doc_id", "start")
+    assert found == [(7, start) for start in range(0, 1_800, 3)]
+
+
 def test_files_of_a_lost_task_are_ignored_and_a_corpus_is_never_overwritten(spark, tmp_path):
     docs, path = documents(spark, ["a b", "c"]), tokenizer_file(WORD_TOKENIZER)
     # These bytes are made up, and stand for what a killed task leaves behind.
