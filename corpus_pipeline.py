@@ -8,18 +8,29 @@ A stage takes a session, the documents that its predecessor kept, and the folder
 whose labelled documents train the two filters.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.llm.line_dedup import drop_common_lines
-from skylag.llm.packing import pack_pieces
+from skylag.llm.packing import assemble_sequences, pack_pieces
 from skylag.llm.quality import score_quality
-from skylag.llm.queries import DECISION_SCORE, checksummed_pieces, quality_model, toxicity_lexicon
+from skylag.llm.queries import (
+    DECISION_SCORE,
+    PACKING_END_ID,
+    checksummed_pieces,
+    quality_model,
+    toxicity_lexicon,
+)
 from skylag.llm.rows import ROW, nest, unnest
 from skylag.llm.simhash import drop_near_duplicates
 from skylag.llm.tables import read_table
 from skylag.llm.toxicity import score_toxicity
-from skylag.runtime import new_workspace
+from skylag.runtime import build_session, new_workspace
+from skylag.sources.files import Folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +57,7 @@ def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the smallest id in each SimHash group. Rows without an id go."""
+    """Keep one row of each SimHash group: that of the smallest id, with null ids ranking last."""
     return drop_near_duplicates(docs)
 
 
@@ -64,10 +75,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, in a new folder under the shared one."""
-    workspace, docs = new_workspace(spark, "corpus"), read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`, and store each one's result in `workspace`.
+
+    That is by default a new folder under the shared one. Given the workspace of a stopped run over
+    the same, unchanged tables, the run goes on after the last stage that was finished.
+    """
+    folder = Folder(spark, workspace or new_workspace(spark, "corpus"))
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
-        docs = spark.read.parquet(f"{workspace}/{name}")
+        # Only a receipt makes a table count, so what a stopped attempt leaves is never read.
+        if not folder.has(f"{name}.json"):
+            table = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(folder.path_of(table))
+            folder.write_json(f"{name}.json", {"input": sf_dir, "table": table})
+        receipt = folder.read_json(f"{name}.json")
+        if receipt["input"] != sf_dir:
+            raise ValueError(f"{folder.path} belongs to a run over {receipt['input']}")
+        docs = spark.read.parquet(folder.path_of(receipt["table"]))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean a corpus and write its padded training sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of `documents` and `labels`")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    parser.add_argument("--workspace", help="where stages are stored; name it again to resume")
+    args = parser.parse_args(argv)
+    pieces = run(build_session(), args.data, args.workspace)
+    assemble_sequences(pieces, pad_id=PACKING_END_ID).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
