@@ -96,3 +96,27 @@ def test_the_whole_run_packs_good_documents_and_hardly_any_others(spark, medium_
     shares = labels["doc_id"].isin(packed).groupby(labels.eval("quality > toxic")).mean()
     assert shares[False] < 0.1
     assert shares[True] > 0.8
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, small_dir, medium_dir, tmp_path, monkeypatch
+):
+    def keep_english(spark, docs, sf_dir):
+        return docs.where("lang = 'en'")
+
+    def fail(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped midway").cast("string"))
+
+    workspace, output = str(tmp_path / "stages"), str(tmp_path / "sequences")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("filter", keep_english), ("packing", fail)])
+    with pytest.raises(Exception, match="stopped midway"):
+        corpus_pipeline.run(spark, small_dir, workspace)
+
+    resumed = [("filter", fail), ("packing", corpus_pipeline.pack)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", resumed)
+    with pytest.raises(ValueError, match="belongs to a run over"):
+        corpus_pipeline.run(spark, medium_dir, workspace)
+    corpus_pipeline.main(["--data", small_dir, "--workspace", workspace, "--output", output])
+    texts = pd.read_parquet(f"{small_dir}/documents.parquet").query("lang == 'en'")["text"]
+    n_tokens = sum(len(library_ids(queries.BYTE_TOKENIZER, text)) + 1 for text in texts)
+    assert pd.read_parquet(output)["n_tokens"].sum() == n_tokens
