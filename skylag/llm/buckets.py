@@ -18,6 +18,8 @@ from skylag.operators.joins import broadcast_if_small
 from skylag.runtime import materialize, ship_package, shuffle_partitions
 
 TILE_ENTRIES = 16_384
+# From this many pairs in a tile, a bucket is worth comparing by itself, as a matrix.
+CROWD_PAIRS = 4096
 _BLOCKS_PER_TILE = 16
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -62,11 +64,22 @@ def compare_in_buckets(
 def meetings(
     hosts: np.ndarray, guests: np.ndarray, at_once: int = 1 << 18
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of each host and each guest of its bucket, about `at_once` pairs at a time."""
+    """The positions of each host and each guest of its bucket, about `at_once` pairs at a time.
+
+    The two arrays broadcast against each other. Small buckets come as flat lists of pairs. A
+    crowded one comes as a column of hosts and a row of guests, so its pairs are never listed.
+    """
     order = np.argsort(guests["bucket"])
     buckets = guests["bucket"][order]
     firsts = np.searchsorted(buckets, hosts["bucket"], "left")
     sizes = np.searchsorted(buckets, hosts["bucket"], "right") - firsts
+    for first in np.flatnonzero(np.bincount(firsts, sizes) >= CROWD_PAIRS):
+        crowd = np.flatnonzero((firsts == first) & (sizes > 0))
+        row = order[None, first : first + sizes[crowd[0]]]
+        step = max(at_once // row.size, 1)
+        for at in range(0, len(crowd), step):
+            yield crowd[at : at + step, None], row
+        sizes[crowd] = 0
     offsets = offsets_of(sizes)
     for first, end in spans(offsets, at_once):
         repeats = sizes[first:end]
@@ -75,6 +88,14 @@ def meetings(
         yield np.repeat(np.arange(first, end), repeats), order[pairs + shifts]
 
 
+def pairs_where(
+    chosen: np.ndarray, host: np.ndarray, guest: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `chosen` pairs of one of the `meetings`, as flat lists."""
+    host, guest = np.broadcast_arrays(host, guest)
+    return host[chosen], guest[chosen]
+
+
 def _blocks(entries: np.ndarray, cells: int, block_entries: int) -> pa.RecordBatch:
     """The entries in blocks of bounded size that each have one cell and one `home` flag."""
     scattered = entries["bucket"].astype(np.uint64) * _SCATTER >> np.uint64(24)

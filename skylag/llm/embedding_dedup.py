@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from skylag.llm.buckets import compare_in_buckets, meetings
+from skylag.llm.buckets import compare_in_buckets, meetings, pairs_where
 from skylag.llm.components import Forest, connected_components
 from skylag.llm.cross_polytope import SKETCH_BITS, Hashing, sketch_tolerance
-from skylag.llm.vectors import Directions, as_matrix, has_direction
+from skylag.llm.vectors import COSINE_SLACK, Directions, as_matrix, has_direction
 from skylag.operators.joins import broadcast_up_to, lookup, never_broadcast
 from skylag.runtime import materialize, spread
 
@@ -27,6 +27,8 @@ THRESHOLD = 0.95
 
 _LINKED = "key long, links long, first_id long, root long"
 _BYTES_AT_ONCE = 16 << 20
+# A matrix product gives about this many cosines in the time that a single pair's takes.
+_PRODUCT_SPEEDUP = 20
 
 
 def embedding_groups(
@@ -152,7 +154,8 @@ class _Search:
                 for ours, theirs in zip(hosts["sketch"].T, guests["sketch"].T, strict=True)
             )
             close = (differing <= tolerance) & (hosts["key"][host] != guests["key"][guest])
-            hosting[host[close]] = visiting[guest[close]] = True
+            host, guest = pairs_where(close & ~(hosting[host] & visiting[guest]), host, guest)
+            hosting[host] = visiting[guest] = True
         return pa.table({"key": np.union1d(hosts["key"][hosting], guests["key"][visiting])})
 
     def _verify(self, hosts: np.ndarray, guests: np.ndarray) -> pa.Table:
@@ -160,12 +163,14 @@ class _Search:
         directions, forest = Directions(entries["vector"]), Forest(entries["first_id"])
         keys, copies = entries["key"].copy(), entries["copies"].copy()
         tables = entries["bucket"] % self.hashing.tables
-        buckets = np.ascontiguousarray(entries["buckets"].transpose(1, 2, 0))
+        # Narrow numbers compare several times faster.
+        names, buckets = np.unique(entries["buckets"].transpose(1, 2, 0), return_inverse=True)
+        buckets = buckets.astype(np.min_scalar_type(len(names)))
         links = np.zeros(len(entries), np.int64)
         for host, guest in meetings(hosts, guests):
-            host, guest = _first_meetings(host, guest + len(hosts), keys, tables, buckets)
-            close = directions.cosines(host, directions, guest) >= self.threshold
-            host, guest = host[close], guest[close]
+            guest = guest + len(hosts)
+            is_new = _is_first_meeting(host, guest, keys, tables, buckets)
+            host, guest = self._close_pairs(directions, host, guest, is_new)
             forest.link(host, guest)
             np.add.at(links, host, copies[guest])
             np.add.at(links, guest, copies[host])
@@ -174,22 +179,38 @@ class _Search:
             {name: values[links > 0] for name, values in (found | {"root": forest.roots()}).items()}
         )
 
+    def _close_pairs(
+        self, directions: Directions, host: np.ndarray, guest: np.ndarray, among: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Those `among` the pairs of a meeting that reach the threshold.
 
-def _first_meetings(
+        In a crowded bucket, a matrix product settles all but the pairs that rounding could tip.
+        """
+        close, unsettled = np.zeros_like(among), among
+        if among.ndim == 2 and np.count_nonzero(among) * _PRODUCT_SPEEDUP > among.size:
+            rough = directions.units(host.ravel()) @ directions.units(guest.ravel()).T
+            close = among & (rough >= self.threshold - COSINE_SLACK)
+            unsettled = close & (rough <= self.threshold + COSINE_SLACK)
+        ours, theirs = pairs_where(unsettled, host, guest)
+        close[unsettled] = directions.cosines(ours, directions, theirs) >= self.threshold
+        return pairs_where(close, host, guest)
+
+
+def _is_first_meeting(
     host: np.ndarray, guest: np.ndarray, keys: np.ndarray, tables: np.ndarray, buckets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of entries whose vectors have not met before, so that each link counts once.
+) -> np.ndarray:
+    """Mark the pairs of entries whose vectors have not met before, so that each link counts once.
 
     Earlier tables come first, and within a table the meeting that the smaller key hosts.
     `buckets` is indexed by table, probe and entry.
     """
-    others = keys[host] != keys[guest]
-    host, guest = host[others], guest[others]
-    for table, probes in enumerate(buckets):
-        current = tables[host]
-        as_here = (probes[:, guest] == probes[0, host]).any(axis=0)
-        swapped = (probes[:, host] == probes[0, guest]).any(axis=0)
-        met = (table < current) & (as_here | swapped)
-        met |= (table == current) & swapped & (keys[guest] < keys[host])
-        host, guest = host[~met], guest[~met]
-    return host, guest
+    is_new, current = keys[host] != keys[guest], tables[host]
+    guest_leads = keys[guest] < keys[host]
+    for table, probes in enumerate(buckets[: current.max(initial=0) + 1]):
+        as_here = (probes.take(guest, axis=1) == probes[0, host]).any(axis=0)
+        swapped = (probes.take(host, axis=1) == probes[0, guest]).any(axis=0)
+        met = (table < current) & (as_here | swapped) | (table == current) & swapped & guest_leads
+        is_new &= ~met
+        if not is_new.any():
+            break
+    return is_new

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylag.llm.vectors import Directions, as_matrix, has_direction
+from skylag.llm.vectors import COSINE_SLACK, Directions, as_matrix, has_direction
 from skylag.runtime import ship_package
 
 RELAXATION = 1.5
@@ -21,8 +21,8 @@ LEAF_ROWS = 128
 GROUP_NUMBERS = 1 << 22
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-# Allowances for rounding, so that it never prunes a tie.
-_COSINE_SLACK, _DISTANCE_SLACK = 1e-12, 1e-6
+# An allowance for rounding, so that it never prunes a tie.
+_DISTANCE_SLACK = 1e-6
 _QUERIES_AT_ONCE = 4096
 
 
@@ -162,7 +162,7 @@ class VantageTree:
             is_other = ids[queries, None] != self._ids[leaf]
             rough = np.where(is_other, units[queries] @ self._units[leaf].T, -np.inf)
             bar = np.partition(np.hstack([rough, best.scores[queries]]), -k)[:, -k, None]
-            rows, columns = np.nonzero(is_other & (rough >= bar - _COSINE_SLACK))
+            rows, columns = np.nonzero(is_other & (rough >= bar - COSINE_SLACK))
             scores = directions.cosines(queries[rows], self._directions, leaf[columns])
             best.offer(queries[rows], self._ids[leaf[columns]], scores)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skylag.llm.batches import map_texts
-from skylag.llm.buckets import TILE_ENTRIES, compare_in_buckets, meetings
+from skylag.llm.buckets import TILE_ENTRIES, compare_in_buckets, meetings, pairs_where
 from skylag.llm.components import STARS, Forest, connected_components
 from skylag.llm.rows import ROW, nest, unnest
 from skylag.operators.joins import first_per_key, lookup, never_broadcast
@@ -179,9 +179,9 @@ def _links(fingerprints: DataFrame, max_distance: int, tile_entries: int) -> Dat
         values = np.concatenate([hosts["fingerprint"], guests["fingerprint"]])
         forest = Forest(values.view(np.int64))
         for host, guest in meetings(hosts, guests):
-            guest += len(hosts)
+            guest, roots = guest + len(hosts), forest.roots()
             close = np.bitwise_count(values[host] ^ values[guest]) <= max_distance
-            forest.link(host[close], guest[close])
+            forest.link(*pairs_where(close & (roots[host] != roots[guest]), host, guest))
         return forest.stars()
 
     expected = copies * fingerprints.count()

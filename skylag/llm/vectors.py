@@ -5,6 +5,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Rounding moves a cosine from a matrix product by less than this.
+COSINE_SLACK = 1e-12
+
 _NUMBERS_AT_ONCE = 1 << 18
 
 
@@ -30,9 +33,9 @@ class Directions:
         self._rows = np.ldexp(matrix.astype(np.float64, order="C"), -exponents)
         self._norms = np.sqrt((self._rows * self._rows).sum(axis=1))
 
-    def units(self) -> np.ndarray:
-        """The vectors at length one."""
-        return self._rows / self._norms[:, None]
+    def units(self, positions: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The vectors, or those at some `positions`, at length one."""
+        return self._rows[positions] / self._norms[positions, None]
 
     def cosines(self, own: np.ndarray, others: "Directions", theirs: np.ndarray) -> np.ndarray:
         """The cosine of each pair of positions. Unlike in a matrix product, equal pairs tie."""

@@ -74,7 +74,7 @@ def test_a_hot_bucket_is_split_into_bounded_tiles_in_which_each_pair_meets_once(
         yield np.array([(n * (n % 3 > 0), n % 2 == 0, n) for n in batch["id"].to_pylist()], entry)
 
     def count(hosts, guests):
-        pairs = sum(len(host) for host, _ in meetings(hosts, guests))
+        pairs = sum(np.broadcast(*meeting).size for meeting in meetings(hosts, guests))
         return pa.table({"pairs": [pairs], "size": [max(len(hosts), len(guests))]})
 
     schema = "pairs long, size long"
@@ -84,6 +84,20 @@ def test_a_hot_bucket_is_split_into_bounded_tiles_in_which_each_pair_meets_once(
     assert max(sizes) < 500
 
 
+@pytest.mark.parametrize("at_once", [1, 1_000, 1 << 18])
+def test_crowded_buckets_meet_as_matrices_and_the_others_as_lists(at_once):
+    random, entry = np.random.default_rng(0), np.dtype([("bucket", "<i8")])
+    hosts = random.permutation([*range(60), *[10] * 90, *[59] * 80]).astype(entry)
+    guests = random.permutation([*range(0, 58, 2)] * 2 + [10] * 200).astype(entry)
+    times_met, crowded = np.zeros((len(hosts), len(guests)), int), set()
+    for host, guest in meetings(hosts, guests, at_once):
+        np.add.at(times_met, (host, guest), 1)
+        if host.ndim == 2:
+            crowded.update(hosts["bucket"][host].ravel())
+    np.testing.assert_array_equal(times_met, hosts["bucket"][:, None] == guests["bucket"])
+    assert crowded == {10}
+
+
 def test_components_of_a_long_chain_and_a_large_star_spread_over_tasks(spark):
     chain = [(n, n + 1) for n in range(-200, 400)]
     star = [(5_000, n) for n in range(1_000, 1_600)]
