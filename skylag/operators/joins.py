@@ -89,3 +89,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest values in the `order` columns, nulls last."""
     return first_per_key(rows, keys, [F.desc_nulls_last(name) for name in order])
+
+
+def value_number(column: str, keys: Sequence[str]) -> Column:
+    """Number each key's distinct values of `column` from 1, and null as 0.
+
+    The greatest number is their count. Unlike several `count_distinct`s, this neither repeats rows
+    nor shuffles those that are already together.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(column))
+    return F.when(F.col(column).isNull(), 0).otherwise(F.dense_rank().over(in_order)).cast("long")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from skylag import schemas
 from skylag.functions.flights import all_known, hub_airport
 from skylag.operators.boards import REPLY_ORDER
-from skylag.operators.joins import latest_per_key, lookup, never_broadcast
+from skylag.operators.joins import latest_per_key, lookup, never_broadcast, value_number
 from skylag.operators.movements import MOVEMENT_KEY
+from skylag.runtime import tasks_for
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -74,17 +75,23 @@ def outside_slices(movements: DataFrame, slices: DataFrame) -> DataFrame:
 def revision_history(sightings: DataFrame) -> DataFrame:
     """Per flight: the replies that listed it, the different times reported, and the current one.
 
-    `sightings` are movements with the `reply_id` and `fetched_at` of their reply.
+    `sightings` are stored movements with the `reply_id` and `fetched_at` of their reply. They are
+    shuffled once, into ranges of scheduled time, so that each task ends up with a few days.
     """
     newest = F.max(F.struct(*REPLY_ORDER, "actual_time"))
+    time_first = dict.fromkeys(["scheduled_time", *MOVEMENT_KEY])
     return (
         identifiable(sightings)
+        .select(*MOVEMENT_KEY, *REPLY_ORDER, "actual_time")
+        .repartitionByRange(tasks_for(sightings), *time_first)
+        .withColumn("reply_number", value_number("reply_id", MOVEMENT_KEY))
+        .withColumn("time_number", value_number("actual_time", MOVEMENT_KEY))
         .groupBy(*MOVEMENT_KEY)
         .agg(
-            F.count_distinct("reply_id").alias("replies"),
+            F.max("reply_number").alias("replies"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
-            F.count_distinct("actual_time").alias("reported_times"),
+            F.max("time_number").alias("reported_times"),
             newest["actual_time"].alias("actual_time"),
         )
     )

@@ -2,6 +2,7 @@
 
 import atexit
 import io
+import math
 import os
 import shutil
 import tempfile
@@ -22,6 +23,9 @@ from skylag.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ARCHIVE = "skylag.zip"
 
+# A task can sort this many flights several times over without spilling.
+TASK_ROWS = 250_000
+
 # Streams and concurrent jobs share one context, which must be set up only once.
 _SETTING_UP = threading.RLock()
 
@@ -99,6 +103,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count `rows`, and return the tasks that busy every core with at most `TASK_ROWS` each."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / TASK_ROWS))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a part of a scanned or materialized table before heavy row-level work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

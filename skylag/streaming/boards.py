@@ -57,9 +57,10 @@ def track_revisions(
     log, flights = warehouse.table(SIGHTINGS), warehouse.table(FLIGHT_REVISIONS)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        days = log.append_once(batch, tag).days
+        # However often a reply has landed, its copies must not crowd the tasks of its flights.
+        good = boards.good_replies(boards.distinct_replies(batch))
+        days = log.append_once(boards.board_movements(good, keep=boards.REPLY_ORDER), tag).days
         flights.replace(revisions.revision_history(log.read(days)), days)
 
-    good = boards.good_replies(replies.stream(warehouse.spark, schemas.BOARD_REPLIES))
-    sightings = boards.board_movements(good, keep=boards.REPLY_ORDER)
-    return follow(sightings, "track_revisions", warehouse, handle, every)
+    stream = replies.stream(warehouse.spark, schemas.BOARD_REPLIES)
+    return follow(stream, "track_revisions", warehouse, handle, every)
