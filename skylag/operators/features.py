@@ -1,14 +1,22 @@
 """The twelve features of a departure. Training and scoring both derive them here."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.functions import flights, times
-from skylag.operators.joins import broadcast_if_small, never_broadcast
-from skylag.operators.linking import STANDARD_BAND, Band, inbound_columns, join_slots, slot_inbounds
+from skylag.operators.joins import broadcast_if_small, never_broadcast, value_number
+from skylag.operators.linking import (
+    STANDARD_BAND,
+    Band,
+    inbound_columns,
+    join_slots,
+    link_routes,
+    slot_inbounds,
+)
 from skylag.operators.movements import split_directions
 
 # The inbound delays, in minutes, that are tried while an inbound has not landed.
@@ -41,6 +49,19 @@ def route_options(departures: DataFrame, within: Sequence[str] = ()) -> DataFram
     )
 
 
+def _with_route_options(departures: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add the counts of `route_options` to departures whose routes each lie in one task."""
+    keys = [*within, *ROUTE_DAY]
+    counted = {"route_flight_options": "flight_num", "route_airline_options": "airline"}
+    known, day = flights.all_known(*keys), Window.partitionBy(*keys)
+    return (
+        _with_departure_date(departures)
+        .withColumns({name: value_number(column, keys) for name, column in counted.items()})
+        .withColumns({name: F.when(known, F.max(name).over(day)) for name in counted})
+        .drop("departure_date")
+    )
+
+
 def largest_listings(airlines: DataFrame) -> DataFrame:
     """One listing per carrier code, for callers who do not want departures to be repeated."""
     return airlines.groupBy("iata").agg(F.max("aircrafts").alias("aircrafts"))
@@ -68,13 +89,18 @@ def departure_features(
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Departures with their inbound and all features. Each value of `within` stands alone."""
-    # A route's day has a bounded number of slots, however many departures share them.
-    slots = (
-        slot_inbounds(departures, arrivals, band, within)
-        .withColumn("departure_date", times.date_of_minute(F.col("minute")))
-        .join(never_broadcast(route_options(departures, within)), [*within, *ROUTE_DAY])
-    )
-    with_options = inbound_columns(join_slots(departures, slots.drop("departure_date"), within))
+
+    def by_slot(leaving: DataFrame, landing: DataFrame) -> DataFrame:
+        # A route's day has a bounded number of slots, however many departures share them.
+        slots = (
+            slot_inbounds(leaving, landing, band, within)
+            .withColumn("departure_date", times.date_of_minute(F.col("minute")))
+            .join(never_broadcast(route_options(leaving, within)), [*within, *ROUTE_DAY])
+        )
+        return join_slots(leaving, slots.drop("departure_date"), within)
+
+    finish = partial(_with_route_options, within=within)
+    with_options = inbound_columns(link_routes(departures, arrivals, band, within, by_slot, finish))
     lands, leaves = F.col("scheduled_arrival"), F.col("scheduled_departure")
     return with_fleet_size(with_options, airlines).withColumns(
         {

@@ -40,13 +40,13 @@ def broadcast_groups(groups: DataFrame, max_groups: int | None) -> DataFrame:
     return broadcast_up_to(groups, max_groups) if max_groups else broadcast_if_small(groups)
 
 
-def heavy_keys(rows: DataFrame, key_hash: Column) -> list[int]:
+def heavy_keys(rows: DataFrame, key_hash: Column, min_partitions: int = 1) -> list[int]:
     """The values of `key_hash` whose rows would fill over half of an even shuffle partition.
 
     Rows are counted, because copies compress so well that adaptive execution, which judges by
     bytes, does not see them. Fewer than two keys per partition can be that heavy.
     """
-    most = 2 * shuffle_partitions(rows.sparkSession)
+    most = 2 * max(shuffle_partitions(rows.sparkSession), min_partitions)
     counts = rows.groupBy(key_hash.alias("key")).count()
     overall = counts.agg(F.lit(None).alias("key"), F.sum("count").alias("count"))
     ranked = overall.union(counts).orderBy(F.desc("count"), F.asc_nulls_first("key"))

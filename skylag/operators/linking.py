@@ -8,12 +8,14 @@ time, an older one wins.
 Departures are never paired with their candidates. Each arrival is eligible for one stretch of
 minutes. Time is cut into cells of half a band, so that a stretch covers the end of one cell,
 perhaps whole cells, and the start of another. A running maximum forwards through a cell and one
-backwards then give the winner at every minute. A cell holds at most one row per minute, however
-busy its lane is.
+backwards then give the winner at every minute.
+
+The flights of a route are shuffled once, to one task, and linked there. A route that would crowd
+a task is first reduced to one row per lane and minute, and its departures look their winners up.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,11 +23,14 @@ from pyspark.sql import functions as F
 
 from skylag.functions.flights import all_known
 from skylag.functions.times import minute_number
-from skylag.operators.joins import lookup
+from skylag.operators.joins import heavy_keys, lookup
+from skylag.runtime import tasks_for
 
 # Named as a departure sees them; an arrival has the two airports the other way round.
 LANE = ("origin", "destination", "airline", "cargo")
 
+_MARKS = ("from_here", "up_to_here", "here")
+
 
 @dataclass(frozen=True)
 class Band:
@@ -66,8 +71,46 @@ def link_inbound(
     latest actual time. Times are whole minutes. Flights are only linked if they also agree in
     the `within` columns.
     """
-    slots = slot_inbounds(departures, arrivals, band, within).dropna(subset=["inbound"])
-    return inbound_columns(join_slots(departures, slots, within))
+
+    def by_slot(leaving: DataFrame, landing: DataFrame) -> DataFrame:
+        slots = slot_inbounds(leaving, landing, band, within).dropna(subset=["inbound"])
+        return join_slots(leaving, slots, within)
+
+    return inbound_columns(link_routes(departures, arrivals, band, within, by_slot))
+
+
+def link_routes(
+    departures: DataFrame,
+    arrivals: DataFrame,
+    band: Band,
+    within: Sequence[str],
+    crowded: Callable[[DataFrame, DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame] = lambda linked: linked,
+) -> DataFrame:
+    """Add the `inbound` struct to the departures, and `finish` them while routes lie together.
+
+    The departures and arrivals of routes that are too busy for one task go to `crowded` instead,
+    which must add the same columns. Both tables are read more than once.
+    """
+    route = [*within, "origin", "destination"]
+    outward, back = F.xxhash64(*route), F.xxhash64(*within, "destination", "origin")
+    routes = departures.select(outward.alias("route")).union(arrivals.select(back))
+    tasks = tasks_for(routes)
+    heavy = heavy_keys(routes, F.col("route"), tasks)
+
+    lane = [*within, *LANE]
+    details = [name for name in departures.columns if name not in lane]
+    leaving = _with_minute(departures.where(~outward.isin(heavy))).select(
+        *lane, "minute", F.lit(True).alias("wanted"), F.struct(*details).alias("departure")
+    )
+    landing = _stretches(arrivals.where(~back.isin(heavy)), band, lane)
+    flights = landing.unionByName(leaving, allowMissingColumns=True).repartition(tasks, *route)
+    winners = _winners(_eligibility(flights, band), band, lane)
+    linked = winners.select(*lane, "departure.*", "inbound").select(*departures.columns, "inbound")
+    if not heavy:
+        return finish(linked)
+    busy = crowded(departures.where(outward.isin(heavy)), arrivals.where(back.isin(heavy)))
+    return finish(linked).unionByName(busy)
 
 
 def slot_inbounds(
@@ -80,13 +123,13 @@ def slot_inbounds(
     lane = [*within, *LANE]
     placed = _with_minute(departures).where(all_known("minute", "origin", "destination"))
     wanted = placed.select("minute", *lane, F.lit(True).alias("wanted"))
+    flights = _stretches(arrivals, band, lane).unionByName(wanted, allowMissingColumns=True)
     timeline = (
-        _eligibility(arrivals, band, lane)
-        .unionByName(wanted, allowMissingColumns=True)
+        _eligibility(flights, band)
         .groupBy("minute", *lane)
-        .agg(*(F.max(name).alias(name) for name in ("from_here", "up_to_here", "here", "wanted")))
+        .agg(*(F.max(name).alias(name) for name in (*_MARKS, "wanted")))
     )
-    return _winners(timeline, band, lane)
+    return _winners(timeline, band, lane).select(*lane, "minute", "inbound")
 
 
 def join_slots(departures: DataFrame, slots: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -133,8 +176,8 @@ def _stretches(arrivals: DataFrame, band: Band, lane: list[str]) -> DataFrame:
     )
 
 
-def _eligibility(arrivals: DataFrame, band: Band, lane: list[str]) -> DataFrame:
-    """Mark where in each of its cells an arrival's stretch begins or ends.
+def _eligibility(flights: DataFrame, band: Band) -> DataFrame:
+    """Mark where in each of its cells an arrival's stretch begins or ends. Departures pass through.
 
     Only an early arrival needs its end marked. Any other expires by its scheduled time, and by
     then all arrivals that it outranks have expired too, so `_winners` can simply check for that.
@@ -151,32 +194,31 @@ def _eligibility(arrivals: DataFrame, band: Band, lane: list[str]) -> DataFrame:
         .when(from_start, F.array(last))
         .otherwise(F.sequence(first, last))
     )
+    kinds = zip(_MARKS, (to_end, from_start, ~to_end & ~from_start), strict=True)
+    cells = F.sequence(_cell(first, band), _cell(last, band))
     return (
-        _stretches(arrivals, band, lane)
-        .withColumn("cell", F.explode(F.sequence(_cell(first, band), _cell(last, band))))
-        .withColumn("minute", F.explode(marked))
-        .select(
-            *lane,
-            "minute",
-            F.when(to_end, F.col("inbound")).alias("from_here"),
-            F.when(from_start, F.col("inbound")).alias("up_to_here"),
-            F.when(~to_end & ~from_start, F.col("inbound")).alias("here"),
-        )
+        flights.withColumn("cell", F.explode_outer(cells))
+        .withColumn("marked", F.explode_outer(marked))
+        .withColumn("minute", F.coalesce("minute", "marked"))
+        .withColumns({name: F.when(applies, F.col("inbound")) for name, applies in kinds})
+        .drop("inbound", "first", "last", "early", "cell", "marked")
     )
 
 
 def _winners(timeline: DataFrame, band: Band, lane: list[str]) -> DataFrame:
-    """The best eligible arrival, if any, at each minute at which the lane has a departure."""
+    """The `wanted` rows, each with the best arrival, if any, that is eligible at its minute."""
     cell = Window.partitionBy(*lane, "cell").rowsBetween(Window.unboundedPreceding, 0)
-    best = F.greatest(
-        F.max("from_here").over(cell.orderBy("minute")),
-        F.max("up_to_here").over(cell.orderBy(F.desc("minute"))),
-        F.col("here"),
-    )
+    # Within a minute, marks come before the wanted rows in both directions.
+    forwards, backwards = (cell.orderBy(way("minute"), "wanted") for way in (F.asc, F.desc))
+    spot = F.when(F.col("here").isNotNull(), F.struct("minute", "here"))
+    so_far = {"begun": F.col("from_here"), "spot": spot}
+    here = F.when(F.col("spot.minute") == F.col("minute"), F.col("spot.here"))
     age = F.col("minute") - minute_number(F.col("inbound.scheduled_arrival"))
     return (
         timeline.withColumn("cell", _cell(F.col("minute"), band))
-        .withColumn("inbound", best)
+        .withColumns({name: F.max(mark).over(forwards) for name, mark in so_far.items()})
+        .where(F.col("wanted") | F.col("up_to_here").isNotNull())
+        .withColumn("inbound", F.greatest("begun", here, F.max("up_to_here").over(backwards)))
         .where(F.col("wanted"))
-        .select(*lane, "minute", F.when(age <= band.longest, F.col("inbound")).alias("inbound"))
+        .withColumn("inbound", F.when(age <= band.longest, F.col("inbound")))
     )
