@@ -11,7 +11,8 @@ readers are not disturbed. A table has one writer at a time.
 
 import math
 import uuid
-from collections.abc import Collection, Iterable
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -28,6 +29,8 @@ from skylag.sources.files import Folder
 
 # A day with no more rows than this is written as one file.
 MIN_FILE_ROWS = 20_000
+# A task with fewer days than this keeps a file open for each, and so need not sort its rows.
+OPEN_FILES = 32
 
 _LANES = schemas.record(day=schemas.DATE, lanes=schemas.INT)
 
@@ -41,10 +44,15 @@ def distinct_days(rows: DataFrame, column: str) -> set[Day]:
     return {day for (day,) in rows.select(rows[column].cast("date")).distinct().collect()}
 
 
-def deal_by_day(rows: DataFrame) -> DataFrame:
-    """Bring the rows of each `day` together, but spread a heavy day over tasks by its row count."""
-    rows = materialize(rows)
-    sizes = dict(rows.groupBy("day").count().collect())
+def _lie_together(days: Sequence[Row]) -> bool:
+    """Whether days of these sizes make few enough files if their `tasks` write them unshuffled."""
+    files = Counter(task for day in days for task in day["tasks"])
+    allowed = sum(math.ceil(day["size"] / MIN_FILE_ROWS) for day in days)
+    return files.total() <= allowed and max(files.values(), default=0) < OPEN_FILES
+
+
+def deal_by_day(rows: DataFrame, sizes: Mapping[Day, int]) -> DataFrame:
+    """Bring the materialized rows of each `day` together, but spread a heavy day over tasks."""
     even_share = sum(sizes.values()) / shuffle_partitions(rows.sparkSession)
     lane_rows = max(MIN_FILE_ROWS, even_share / 2)
     if max(sizes.values(), default=0) <= lane_rows:
@@ -148,12 +156,19 @@ class DayTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"batch={uuid.uuid4().hex}"
-        by_day = deal_by_day(schemas.conform(rows, self.schema).withColumn("day", self._day))
-        # Light days should not all be merged into one task, because each costs a file however
-        # few rows it has.
-        merging = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-        with default_settings(rows.sparkSession, merging):
-            by_day.write.partitionBy("day").parquet(self._root.path_of(folder))
+        rows = materialize(schemas.conform(rows, self.schema).withColumn("day", self._day))
+        figures = F.count("*").alias("size"), F.collect_set("task").alias("tasks")
+        placed = rows.withColumn("task", F.spark_partition_id())
+        days = placed.groupBy("day").agg(*figures).collect()
+        if _lie_together(days):
+            settings = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+        else:
+            rows = deal_by_day(rows, {day: size for day, size, _ in days})
+            # Light days should not all be merged into one task, because each costs a file however
+            # few rows it has.
+            settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+        with default_settings(rows.sparkSession, settings):
+            rows.write.partitionBy("day").parquet(self._root.path_of(folder))
         return folder
 
     def _commit(

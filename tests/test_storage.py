@@ -8,7 +8,7 @@ import pytest
 
 from skylag import runtime, schemas
 from skylag.operators import boards
-from skylag.sources import bodies, extract
+from skylag.sources import bodies, day_table, extract
 from skylag.sources.airlines import read_airlines, write_airlines
 from skylag.sources.day_table import ConflictingWrite, DayTable
 from skylag.sources.files import Folder
@@ -48,6 +48,17 @@ def test_replacing_days_leaves_other_days_and_running_readers_alone(spark, wareh
     assert held(table.read()) == "g"
 
 
+@pytest.mark.parametrize(("size", "shuffled"), [(200_000, False), (200, True)])
+def test_rows_are_shuffled_only_if_their_files_would_be_small(spark, warehouse, size, shuffled):
+    on = f"if(id % 2 = 0, DATE '{DAY}', NULL) AS `on`"
+    rows = spark.range(0, size, 1, 4).selectExpr("string(id) AS note", on)
+    table = warehouse.table(NOTES)
+    with patch.object(day_table, "deal_by_day", side_effect=day_table.deal_by_day) as deal:
+        table.append(rows)
+    assert deal.called == shuffled
+    assert [table.read([day]).distinct().count() for day in (DAY, None)] == [size // 2] * 2
+
+
 def test_a_tagged_append_happens_once_even_after_a_stop(spark, warehouse, monkeypatch):
     table = warehouse.table(NOTES)
     stop_before_commit(monkeypatch, 0)
