@@ -80,7 +80,7 @@ def replace_fresh_slices(feeds: DataFrame, replies: DataFrame, warehouse: Wareho
 
     Only the dates with such a slice are read and rewritten, in each direction's table.
     """
-    current = materialize(boards.current_boards(replies))
+    current = boards.current_boards(replies)
     slices = materialize(revisions.fresh_slices(feeds, current))
     fetched = boards.board_movements(
         lookup(current, slices, revisions.SLICE, "semi"), keep=SOURCE_BOARD.names

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from skylag import schemas
 from skylag.functions import boards as text
 from skylag.functions.flights import all_known
-from skylag.operators.joins import broadcast_if_small, latest_per_key
+from skylag.operators.joins import broadcast_if_small, latest_per_key, never_broadcast
 from skylag.runtime import materialize
 
 BOARD_KEY = tuple(schemas.BOARD.names)
 REPLY_ORDER = ("fetched_at", "reply_id")
 HTTP_OK = 200
 
-# Up to this many ids of repeated replies are broadcast, at some 16 bytes each.
+# Up to this many ids of repeated or superseded replies are broadcast, at some 16 bytes each.
 BROADCAST_IDS = 5_000_000
 
 
@@ -64,9 +64,23 @@ def newest_replies(replies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return latest_per_key(replies, [*within, *BOARD_KEY], REPLY_ORDER)
 
 
+def drop_superseded(replies: DataFrame, identity: str = "reply_id") -> DataFrame:
+    """Of stored replies, keep each board's newest and its copies, which have the same `identity`.
+
+    Decoded bodies take many times the room of their files, so they are not sorted. The replies
+    that lose are found from their keys alone, and the bodies only stream past their ids.
+    """
+    keys = replies.select(*dict.fromkeys([*BOARD_KEY, *REPLY_ORDER, identity]))
+    newest = never_broadcast(newest_replies(keys).select(identity))
+    lost = materialize(keys.select(identity).distinct().join(newest, identity, "anti"))
+    strategy = "broadcast" if lost.count() <= BROADCAST_IDS else "shuffle_hash"
+    return replies.join(lost.hint(strategy), identity, "anti").select(replies.columns)
+
+
 def current_boards(replies: DataFrame) -> DataFrame:
-    """Each board's newest good reply, decoded."""
-    return newest_replies(good_replies(replies))
+    """Each board's newest good reply, decoded once however often the result is used."""
+    numbered = good_replies(replies).withColumn("position", F.monotonically_increasing_id())
+    return drop_superseded(materialize(numbered), "position").drop("position")
 
 
 def failure() -> Column:
