@@ -43,7 +43,7 @@ def mirror_boards(
         decoded = boards.decode_once(batch)
         warehouse.reports("mirror_boards").write_table("rejected", boards.rejected_replies(decoded))
         days = log.append_once(boards.good_replies(decoded), tag).days
-        newest = boards.newest_replies(log.read(days))
+        newest = boards.distinct_replies(boards.drop_superseded(log.read(days)))
         flights.replace(boards.board_movements(newest, keep=SOURCE_BOARD.names), days)
 
     stream = replies.stream(warehouse.spark, schemas.BOARD_REPLIES)

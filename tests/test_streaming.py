@@ -2,7 +2,7 @@
 
 import shutil
 from datetime import date, datetime
-from unittest.mock import ANY
+from unittest.mock import ANY, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +12,7 @@ from skylag.jobs import train
 from skylag.models.boosting import Budget
 from skylag.plans import streams
 from skylag.plans.streams_sql import NIGHTLY_COUNTS
+from skylag.sources.day_table import DayTable
 from skylag.sources.inputs import read_input
 from skylag.sources.warehouse import PREDICTIONS, Warehouse
 from skylag.streaming import boards, cycle, flights, quality, scoring
@@ -23,6 +24,7 @@ from tests.support import (
     assert_same_table,
     departure,
     entry,
+    final_plan,
     frame,
     reply,
     reported_table,
@@ -72,6 +74,15 @@ def test_only_a_newer_good_reply_replaces_its_board(warehouse, landing, run_with
     assert set(tuples(reported_table(warehouse, "mirror_boards", "rejected"), "reply_id")) == {(9,)}
 
 
+def test_logged_boards_are_mirrored_without_ranking_their_bodies(warehouse, landing):
+    newest = reply(2, [entry("B")])
+    landed = landing(schemas.BOARD_REPLIES, reply(1, [entry("A")]), newest, newest)
+    with patch.object(DayTable, "replace", autospec=True, side_effect=DayTable.replace) as replace:
+        boards.mirror_boards(landed, warehouse).awaitTermination()
+    assert "Window" not in final_plan(replace.call_args.args[1])
+    assert tuples(warehouse.table(boards.BOARD_FLIGHTS).read(), "flight_num") == [("B",)]
+
+
 def test_revisions_count_each_reply_once_in_any_order(warehouse, landing, run_with_a_stop):
     newest = reply(3, [entry(status="Cancelled")])
     twice = reply(1, [entry(status="Est 12:10"), entry(status="Est 12:30")])
