@@ -29,8 +29,8 @@ from skylag.sources.files import Folder
 
 # A day with no more rows than this is written as one file.
 MIN_FILE_ROWS = 20_000
-# A task with fewer days than this keeps a file open for each, and so need not sort its rows.
-OPEN_FILES = 32
+# Tasks sort their rows by day to write them. With more rows each than this, they are dealt anew.
+MAX_SORTED_ROWS = 2_000_000
 
 _LANES = schemas.record(day=schemas.DATE, lanes=schemas.INT)
 
@@ -48,7 +48,8 @@ def _lie_together(days: Sequence[Row]) -> bool:
     """Whether days of these sizes make few enough files if their `tasks` write them unshuffled."""
     files = Counter(task for day in days for task in day["tasks"])
     allowed = sum(math.ceil(day["size"] / MIN_FILE_ROWS) for day in days)
-    return files.total() <= allowed and max(files.values(), default=0) < OPEN_FILES
+    total = sum(day["size"] for day in days)
+    return files.total() <= allowed and total <= MAX_SORTED_ROWS * len(files)
 
 
 def deal_by_day(rows: DataFrame, sizes: Mapping[Day, int]) -> DataFrame:
@@ -160,14 +161,12 @@ class DayTable:
         figures = F.count("*").alias("size"), F.collect_set("task").alias("tasks")
         placed = rows.withColumn("task", F.spark_partition_id())
         days = placed.groupBy("day").agg(*figures).collect()
-        if _lie_together(days):
-            settings = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
-        else:
+        if not _lie_together(days):
             rows = deal_by_day(rows, {day: size for day, size, _ in days})
-            # Light days should not all be merged into one task, because each costs a file however
-            # few rows it has.
-            settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-        with default_settings(rows.sparkSession, settings):
+        # Light days should not all be merged into one task, because each costs a file however
+        # few rows it has.
+        merging = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+        with default_settings(rows.sparkSession, merging):
             rows.write.partitionBy("day").parquet(self._root.path_of(folder))
         return folder
 
