@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.functions import flights, times
-from skylag.operators.joins import broadcast_if_small, never_broadcast, value_number
+from skylag.operators.joins import broadcast_if_small, never_broadcast
 from skylag.operators.linking import (
     STANDARD_BAND,
     Band,
@@ -54,12 +54,11 @@ def _with_route_options(departures: DataFrame, within: Sequence[str]) -> DataFra
     keys = [*within, *ROUTE_DAY]
     counted = {"route_flight_options": "flight_num", "route_airline_options": "airline"}
     known, day = flights.all_known(*keys), Window.partitionBy(*keys)
-    return (
-        _with_departure_date(departures)
-        .withColumns({name: value_number(column, keys) for name, column in counted.items()})
-        .withColumns({name: F.when(known, F.max(name).over(day)) for name in counted})
-        .drop("departure_date")
-    )
+    counts = {
+        name: F.when(known, F.size(F.collect_set(column).over(day)).cast("long"))
+        for name, column in counted.items()
+    }
+    return _with_departure_date(departures).withColumns(counts).drop("departure_date")
 
 
 def largest_listings(airlines: DataFrame) -> DataFrame:
