@@ -6,9 +6,9 @@ departure. That is not an ordinary as-of join: when the nearest arrival fails on
 time, an older one wins.
 
 Departures are never paired with their candidates. Each arrival is eligible for one stretch of
-minutes. Time is cut into cells of half a band, so that a stretch covers the end of one cell,
-perhaps whole cells, and the start of another. A running maximum forwards through a cell and one
-backwards then give the winner at every minute.
+minutes, and running maxima carry it forwards from the first of them. An early arrival may expire
+before others that it outranks. So time is cut into cells of half a band: such an arrival is carried
+forwards only up to its last cell, and backwards through that one from its last minute.
 
 The flights of a route are shuffled once, to one task, and linked there. A route that would crowd
 a task is first reduced to one row per lane and minute, and its departures look their winners up.
@@ -29,7 +29,10 @@ from skylag.runtime import tasks_for
 # Named as a departure sees them; an arrival has the two airports the other way round.
 LANE = ("origin", "destination", "airline", "cargo")
 
-_MARKS = ("from_here", "up_to_here", "here")
+# A forward sweep starts afresh after this many cells, so that it never holds a long history.
+_SWEEP_CELLS = 32
+
+_FORWARD_MARKS = ("not_early", "to_even_cell", "to_odd_cell", "brief")
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,7 @@ def link_routes(
     )
     landing = _stretches(arrivals.where(~back.isin(heavy)), band, lane)
     flights = landing.unionByName(leaving, allowMissingColumns=True).repartition(tasks, *route)
-    winners = _winners(_eligibility(flights, band), band, lane)
+    winners = _winners(_presorted(_eligibility(flights, band), lane), band, ["lane_hash", *lane])
     linked = winners.select(*lane, "departure.*", "inbound").select(*departures.columns, "inbound")
     if not heavy:
         return finish(linked)
@@ -124,10 +127,15 @@ def slot_inbounds(
     placed = _with_minute(departures).where(all_known("minute", "origin", "destination"))
     wanted = placed.select("minute", *lane, F.lit(True).alias("wanted"))
     flights = _stretches(arrivals, band, lane).unionByName(wanted, allowMissingColumns=True)
+    # Arrivals that begin together may end apart, so endings are merged at their own minutes.
+    end = F.col("ending.until")
+    minutes = F.when(end.isNull(), F.array("minute")).otherwise(F.array("minute", end))
     timeline = (
         _eligibility(flights, band)
+        .withColumn("minute", F.explode(minutes))
+        .withColumn("ending", F.when(end == F.col("minute"), F.col("ending")))
         .groupBy("minute", *lane)
-        .agg(*(F.max(name).alias(name) for name in (*_MARKS, "wanted")))
+        .agg(*(F.max(name).alias(name) for name in (*_FORWARD_MARKS, "ending", "wanted")))
     )
     return _winners(timeline, band, lane).select(*lane, "minute", "inbound")
 
@@ -158,67 +166,89 @@ def _cell(minute: Column, band: Band) -> Column:
     return F.floor(minute / band.cell_minutes)
 
 
+def _sweep_start(minute: Column, band: Band) -> Column:
+    return minute - F.pmod(minute, _SWEEP_CELLS * band.cell_minutes)
+
+
 def _stretches(arrivals: DataFrame, band: Band, lane: list[str]) -> DataFrame:
-    """The `first` and `last` departure minute that each arrival can serve."""
-    scheduled = minute_number(F.col("scheduled_arrival"))
-    actual = minute_number(F.col("actual_arrival"))
+    """The first `minute` and the `last` one in which each arrival can serve a departure."""
+    times = "scheduled_arrival", "actual_arrival"
     return (
         arrivals.withColumns({"origin": F.col("destination"), "destination": F.col("origin")})
         .where(all_known(*lane, "scheduled_arrival"))
         .select(
             *lane,
             F.struct("scheduled_arrival", "flight_num", "actual_arrival").alias("inbound"),
-            (F.greatest(scheduled, actual) + band.shortest).alias("first"),
-            (F.least(scheduled, actual) + band.longest).alias("last"),
-            F.coalesce(actual < scheduled, F.lit(False)).alias("early"),
+            (minute_number(F.greatest(*times)) + band.shortest).alias("minute"),
+            (minute_number(F.least(*times)) + band.longest).alias("last"),
         )
-        .where(F.col("first") <= F.col("last"))
     )
 
 
 def _eligibility(flights: DataFrame, band: Band) -> DataFrame:
-    """Mark where in each of its cells an arrival's stretch begins or ends. Departures pass through.
+    """Turn each stretch into marks that hold `until` some minute. Departures pass through.
 
-    Only an early arrival needs its end marked. Any other expires by its scheduled time, and by
-    then all arrivals that it outranks have expired too, so `_winners` can simply check for that.
-    A flight that is early by more than half the band may touch neither end of its cell; such a
-    stretch is marked minute by minute.
+    Forward marks come in kinds, such that of two that hold, the better never expires first:
+
+    * An arrival that is not early expires by its scheduled time, which is also its rank.
+    * An early one holds up to its last cell, and its `ending` covers the rest. That cell is at
+      most two ahead, so it is the same for all that hold up to an even, or up to an odd one.
+    * A flight that is early by half the band or more may begin and end within one cell. Such a
+      brief stretch is marked minute by minute.
+
+    Any other stretch remains one row, unless it reaches into the next sweep.
     """
-    first, last = F.col("first"), F.col("last")
-    cell_start = F.col("cell") * band.cell_minutes
-    cell_end = cell_start + (band.cell_minutes - 1)
-    to_end = (last >= cell_end) | ~F.col("early")
-    from_start = ~to_end & (first <= cell_start)
-    marked = (
-        F.when(to_end, F.array(F.greatest(first, cell_start)))
-        .when(from_start, F.array(last))
-        .otherwise(F.sequence(first, last))
-    )
-    kinds = zip(_MARKS, (to_end, from_start, ~to_end & ~from_start), strict=True)
-    cells = F.sequence(_cell(first, band), _cell(last, band))
+
+    def mark(applies: Column, until: Column) -> Column:
+        return F.when(applies, F.struct(until.alias("until"), "inbound"))
+
+    first, last, brief = F.col("minute"), F.col("last"), F.col("is_brief")
+    ahead = F.col("inbound.actual_arrival") < F.col("inbound.scheduled_arrival")
+    # An empty stretch counts as not early, which gives it one mark that has already expired.
+    early = F.coalesce(ahead & (first <= last), F.lit(False))
+    lasting, last_cell, restart = early & ~brief, _cell(last, band), _sweep_start(last, band)
+    repeats = F.when(brief, F.sequence(first, last)).when(restart > first, F.array(first, restart))
+    before_last_cell = last_cell * band.cell_minutes - 1
+    marks = {
+        "not_early": mark(last.isNotNull() & ~early, last),
+        "to_even_cell": mark(lasting & (last_cell % 2 == 0), before_last_cell),
+        "to_odd_cell": mark(lasting & (last_cell % 2 != 0), before_last_cell),
+        "brief": mark(brief, F.col("repeat")),
+        "ending": mark(lasting, last),
+    }
     return (
-        flights.withColumn("cell", F.explode_outer(cells))
-        .withColumn("marked", F.explode_outer(marked))
-        .withColumn("minute", F.coalesce("minute", "marked"))
-        .withColumns({name: F.when(applies, F.col("inbound")) for name, applies in kinds})
-        .drop("inbound", "first", "last", "early", "cell", "marked")
+        flights.withColumn("is_brief", early & (_cell(first, band) == last_cell))
+        .withColumn("repeat", F.explode_outer(repeats))
+        .withColumns(marks | {"minute": F.coalesce("repeat", "minute")})
+        .drop("inbound", "last", "is_brief", "repeat")
     )
 
 
+def _presorted(timeline: DataFrame, lane: list[str]) -> DataFrame:
+    """Order each task's rows by a new `lane_hash` and their minute, packed into one number.
+
+    One number sorts much faster than several texts, and a window that starts with `lane_hash` then
+    finds its rows almost in order. It still tells lanes with equal hashes apart.
+    """
+    place = F.shiftleft("lane_hash", 32) + F.pmod("minute", F.lit(2**32))
+    return timeline.withColumn("lane_hash", F.hash(*lane).cast("long")).sortWithinPartitions(place)
+
+
 def _winners(timeline: DataFrame, band: Band, lane: list[str]) -> DataFrame:
     """The `wanted` rows, each with the best arrival, if any, that is eligible at its minute."""
-    cell = Window.partitionBy(*lane, "cell").rowsBetween(Window.unboundedPreceding, 0)
+    minute, wanted = F.col("minute"), F.col("wanted")
+    so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
     # Within a minute, marks come before the wanted rows in both directions.
-    forwards, backwards = (cell.orderBy(way("minute"), "wanted") for way in (F.asc, F.desc))
-    spot = F.when(F.col("here").isNotNull(), F.struct("minute", "here"))
-    so_far = {"begun": F.col("from_here"), "spot": spot}
-    here = F.when(F.col("spot.minute") == F.col("minute"), F.col("spot.here"))
-    age = F.col("minute") - minute_number(F.col("inbound.scheduled_arrival"))
+    forwards = so_far.partitionBy(*lane, _sweep_start(minute, band)).orderBy(minute, wanted)
+    backwards = so_far.partitionBy(*lane, _cell(minute, band)).orderBy(minute.desc(), wanted)
+    holding = [
+        F.when(F.col(name)["until"] >= minute, F.col(name)["inbound"]) for name in _FORWARD_MARKS
+    ]
     return (
-        timeline.withColumn("cell", _cell(F.col("minute"), band))
-        .withColumns({name: F.max(mark).over(forwards) for name, mark in so_far.items()})
-        .where(F.col("wanted") | F.col("up_to_here").isNotNull())
-        .withColumn("inbound", F.greatest("begun", here, F.max("up_to_here").over(backwards)))
-        .where(F.col("wanted"))
-        .withColumn("inbound", F.when(age <= band.longest, F.col("inbound")))
+        timeline.withColumns({name: F.max(name).over(forwards) for name in _FORWARD_MARKS})
+        .where(wanted | F.col("ending").isNotNull())
+        .withColumn("inbound", F.when(wanted, F.greatest(*holding)))
+        .withColumn("minute", F.coalesce("ending.until", minute))
+        .withColumn("inbound", F.greatest("inbound", F.max("ending.inbound").over(backwards)))
+        .where(wanted)
     )

@@ -12,7 +12,8 @@ readers are not disturbed. A table has one writer at a time.
 import math
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -44,6 +45,15 @@ def distinct_days(rows: DataFrame, column: str) -> set[Day]:
     return {day for (day,) in rows.select(rows[column].cast("date")).distinct().collect()}
 
 
+def day_counts(rows: DataFrame, column: str, *by: str) -> list[Row]:
+    """Per `day` of a column and value of the `by` columns, its `size` and the `tasks` with rows."""
+    placed = rows.select(
+        *by, rows[column].cast("date").alias("day"), F.spark_partition_id().alias("task")
+    )
+    figures = F.count("*").alias("size"), F.collect_set("task").alias("tasks")
+    return placed.groupBy(*by, "day").agg(*figures).collect()
+
+
 def _lie_together(days: Sequence[Row]) -> bool:
     """Whether days of these sizes make few enough files if their `tasks` write them unshuffled."""
     files = Counter(task for day in days for task in day["tasks"])
@@ -52,16 +62,32 @@ def _lie_together(days: Sequence[Row]) -> bool:
     return files.total() <= allowed and total <= MAX_SORTED_ROWS * len(files)
 
 
-def deal_by_day(rows: DataFrame, sizes: Mapping[Day, int]) -> DataFrame:
-    """Bring the materialized rows of each `day` together, but spread a heavy day over tasks."""
+@dataclass(frozen=True)
+class Layout:
+    """The `day_counts` by which a write chooses its files. They never decide what it stores.
+
+    Rows are `settled` if they come straight from files or a checkpoint, and so lie where they were
+    counted. For computed rows, the counts of a table with about as many rows per day will do.
+    """
+
+    days: Sequence[Row]
+    settled: bool
+
+
+def deal_by_day(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Bring the rows of each `day` together, but spread a heavy day over tasks."""
+    sizes = {day["day"]: day["size"] for day in layout.days}
     even_share = sum(sizes.values()) / shuffle_partitions(rows.sparkSession)
     lane_rows = max(MIN_FILE_ROWS, even_share / 2)
     if max(sizes.values(), default=0) <= lane_rows:
         return rows.hint("rebalance", "day")
     lanes = [(day, math.ceil(size / lane_rows)) for day, size in sizes.items()]
-    sized = join_groups(rows, F.broadcast(local_frame(rows.sparkSession, lanes, _LANES)), ["day"])
-    # Positions tell exact copies apart. In checkpointed rows they are the same on every attempt.
-    lane = F.pmod(F.hash(F.monotonically_increasing_id()), "lanes")
+    counted = F.broadcast(local_frame(rows.sparkSession, lanes, _LANES))
+    sized = join_groups(rows, counted, ["day"], "left")
+    # Positions tell exact copies apart. Settled rows keep theirs on every attempt; others keep
+    # only their task.
+    position = F.hash(F.monotonically_increasing_id()) if layout.settled else F.spark_partition_id()
+    lane = F.pmod(position, "lanes")
     return sized.withColumn("lane", lane).hint("rebalance", "day", "lane").select(rows.columns)
 
 
@@ -76,6 +102,8 @@ class DayTable:
 
     Tags are committed together with the rows. A job tags a write with the input that it came
     from, and can then tell from the `log` after a restart what is already done.
+
+    A write first copies its rows to a checkpoint and counts their days, unless it gets a `layout`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column) -> None:
@@ -103,25 +131,33 @@ class DayTable:
         """The rows that `batches` brought, whether or not they have been replaced since."""
         return self._scan([path for batch in batches for path in self._folders(batch).values()])
 
-    def append(self, rows: DataFrame, tags: Iterable[str] = ()) -> Batch:
+    def append(
+        self, rows: DataFrame, tags: Iterable[str] = (), layout: Layout | None = None
+    ) -> Batch:
         """Add `rows` to the table."""
-        return self._commit(rows, supersedes=(), tags=tags)
+        return self._commit(rows, supersedes=(), tags=tags, layout=layout)
 
-    def append_once(self, rows: DataFrame, tag: str) -> Batch:
+    def append_once(self, rows: DataFrame, tag: str, layout: Layout | None = None) -> Batch:
         """Add `rows` unless they were already written under `tag`; return the write that counts.
 
         Raises `ConflictingWrite` if other rows were.
         """
         done = self.log.tagged([tag])[-1:]
         if not done:
-            return self.append(rows, [tag])
+            return self.append(rows, [tag], layout)
         if _checksum(schemas.conform(rows, self.schema)) != _checksum(self.read_batches(done)):
             raise ConflictingWrite(f"{self._root.path} already holds other rows for {tag}")
         return done[0]
 
-    def replace(self, rows: DataFrame, days: Iterable[Day] = (), tags: Iterable[str] = ()) -> Batch:
+    def replace(
+        self,
+        rows: DataFrame,
+        days: Iterable[Day] = (),
+        tags: Iterable[str] = (),
+        layout: Layout | None = None,
+    ) -> Batch:
         """Make `rows` the whole content of their days, and empty any other of `days`."""
-        return self._commit(rows, supersedes=days, tags=tags, replace_own_days=True)
+        return self._commit(rows, supersedes=days, tags=tags, layout=layout, replace_own_days=True)
 
     def overwrite(self, rows: DataFrame, tags: Iterable[str] = ()) -> Batch:
         """Make `rows` the whole content of the table."""
@@ -155,14 +191,15 @@ class DayTable:
         with default_settings(self.spark, listing):
             return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _arranged(self, rows: DataFrame, layout: Layout | None) -> DataFrame:
+        rows = schemas.conform(rows, self.schema).withColumn("day", self._day)
+        if layout is None:
+            rows = materialize(rows)
+            layout = Layout(day_counts(rows, "day"), settled=True)
+        return rows if layout.settled and _lie_together(layout.days) else deal_by_day(rows, layout)
+
     def _write(self, rows: DataFrame) -> str:
         folder = f"batch={uuid.uuid4().hex}"
-        rows = materialize(schemas.conform(rows, self.schema).withColumn("day", self._day))
-        figures = F.count("*").alias("size"), F.collect_set("task").alias("tasks")
-        placed = rows.withColumn("task", F.spark_partition_id())
-        days = placed.groupBy("day").agg(*figures).collect()
-        if not _lie_together(days):
-            rows = deal_by_day(rows, {day: size for day, size, _ in days})
         # Light days should not all be merged into one task, because each costs a file however
         # few rows it has.
         merging = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -175,10 +212,11 @@ class DayTable:
         rows: DataFrame,
         supersedes: Iterable[Day],
         tags: Iterable[str],
+        layout: Layout | None,
         replace_own_days: bool = False,
     ) -> Batch:
         number = self.log.count() + 1
-        folder = self._write(rows)
+        folder = self._write(self._arranged(rows, layout))
         holds = self._root.names(folder)
         replaced = {*map(partition_of, supersedes), *(holds if replace_own_days else ())}
         batch = Batch(number, folder, holds, sorted(replaced), sorted(tags))

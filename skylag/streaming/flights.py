@@ -9,6 +9,7 @@ from skylag.functions.flights import departure_delay, punctuality
 from skylag.jobs.training_table import flights_to_relink
 from skylag.operators.linking import STANDARD_BAND, Band, link_inbound
 from skylag.operators.movements import stack_movements
+from skylag.sources.day_table import Layout, day_counts
 from skylag.sources.warehouse import TableSpec, Warehouse
 from skylag.streaming.landing import Landing, follow
 
@@ -48,11 +49,15 @@ def track_links(
     links = warehouse.table(INBOUND_LINKS)
 
     def handle(batch: DataFrame, tag: str) -> None:
+        counts = day_counts(batch, "scheduled_time", "arrival")
+        shares = ([day for day in counts if day["arrival"] == way] for way in (True, False))
         arrival_days, departure_days = (
-            table.append_once(rows, tag).days for table, rows in warehouse.by_direction(batch)
+            table.append_once(rows, tag, Layout(share, settled=True)).days
+            for (table, rows), share in zip(warehouse.by_direction(batch), shares, strict=True)
         )
         days, leaving, landing = flights_to_relink(warehouse, arrival_days, departure_days, band)
-        links.replace(link_inbound(leaving, landing, band), days)
+        one_per_departure = Layout(day_counts(leaving, "scheduled_departure"), settled=False)
+        links.replace(link_inbound(leaving, landing, band), days, layout=one_per_departure)
 
     movements = stack_movements(
         arrivals.stream(warehouse.spark, schemas.ARRIVALS),

@@ -1,8 +1,10 @@
 import random
+from unittest.mock import patch
 
 import pytest
 
 from skylag import schemas
+from skylag.operators import linking
 from skylag.operators.linking import STANDARD_BAND, Band, link_inbound
 from tests.support import after, arrival, departure, frame, tuples
 
@@ -110,6 +112,33 @@ def test_equals_brute_force_with_wild_delays(spark, as_if_large, band):
     assert tuples(link(spark, departures, arrivals, band), "flight_num", *INBOUND) == expected
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+@pytest.mark.parametrize("band", [Band(1, 6), Band(2, 8)])
+def test_equals_brute_force_at_every_minute_of_a_long_history(spark, monkeypatch, band, crowded):
+    def heavy_keys(routes, *_):
+        return [key for (key,) in tuples(routes.distinct())] if crowded else []
+
+    monkeypatch.setattr(linking, "heavy_keys", heavy_keys)
+    dice = random.Random(band.longest)
+    # These minutes lie on both sides of the start of 1970.
+    minutes = range(-28_412_920, -28_410_920)
+    arrivals = [arrival(dice.choice(minutes), dice.randint(-8, 8)) for _ in range(1_000)]
+    departures = [departure(minute) for minute in minutes]
+    expected = [
+        (row["scheduled_departure"], *brute_force(row, arrivals, band)) for row in departures
+    ]
+    linked = link(spark, departures, arrivals, band)
+    assert tuples(linked, "scheduled_departure", *INBOUND) == expected
+
+
+def test_ordinary_arrivals_are_sorted_as_one_row_each(spark):
+    arrivals = [arrival(-700 * n, delay) for n in range(1, 11) for delay in (-20, 0, 45, None)]
+    with patch.object(linking, "_winners", side_effect=linking._winners) as sweep:
+        linked = link(spark, [departure()], arrivals)
+    assert sweep.call_args.args[0].count() == len(arrivals) + 1
+    assert tuples(linked, "scheduled_arrival", "actual_arrival") == [(after(-700), after(-655))]
+
+
 def test_band_must_be_ordered():
     with pytest.raises(ValueError, match="not a band"):
         Band(30, 15)

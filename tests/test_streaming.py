@@ -1,6 +1,7 @@
 """The streaming jobs with late, repeated and revised input, and a stop in every delivery."""
 
 import shutil
+from collections import Counter
 from datetime import date, datetime
 from unittest.mock import ANY, patch
 
@@ -12,6 +13,7 @@ from skylag.jobs import train
 from skylag.models.boosting import Budget
 from skylag.plans import streams
 from skylag.plans.streams_sql import NIGHTLY_COUNTS
+from skylag.sources import day_table
 from skylag.sources.day_table import DayTable
 from skylag.sources.inputs import read_input
 from skylag.sources.warehouse import PREDICTIONS, Warehouse
@@ -112,6 +114,17 @@ def test_a_better_arrival_revises_a_stored_link(warehouse, landing, run_with_a_s
         assert [time for (time,) in links] == expected
 
 
+def test_flights_and_links_are_stored_without_a_checkpointed_copy(warehouse, landing):
+    departures = landing(schemas.DEPARTURES, departure(), departure(None))
+    arrivals = landing(schemas.ARRIVALS, arrival(-3_000))
+    with patch.object(day_table, "materialize", side_effect=day_table.materialize) as copy:
+        flights.track_links(departures, arrivals, warehouse).awaitTermination()
+    assert not copy.called
+    links = tuples(warehouse.table(flights.INBOUND_LINKS).read(), "scheduled_arrival")
+    assert Counter(links) == {(after(-3_000),): 1, (None,): 1}
+    assert warehouse.movements().count() == 3
+
+
 def test_a_later_actual_time_moves_counted_cases(warehouse, landing, run_with_a_stop):
     flagged = departure(
         cargo=0, prediction=1, prediction_type="Actual", prediction_date="2024-01-07 23:00:00"
